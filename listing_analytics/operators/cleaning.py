@@ -27,6 +27,11 @@ def clean_category(category: Column, default: str = UNKNOWN) -> Column:
     return F.coalesce(F.lower(trim_spaces(category)), F.lit(default))
 
 
+def norm_clean_title(title: Column, default: str = UNKNOWN) -> Column:
+    """``clean_title`` straight from a raw title: filled, then normalised."""
+    return norm_text(clean_title_text(title, default), default)
+
+
 def join_description(description: Column) -> Column:
     """Non-null paragraphs joined by one space; null or [] gives ''."""
     return F.coalesce(F.concat_ws(" ", description), F.lit(""))
