@@ -117,4 +117,67 @@ __all__ = [
     "parse_count_lines",
     "merge_counts",
     "invalid_count_lines",
+    "frequent_words",
+    "approx_distinct_words",
 ]
+
+
+# Counters kept per task by the frequent-words summary; the estimate of a word
+# is at most (words seen) / (SUMMARY_COUNTERS + 1) below its true count.
+SUMMARY_COUNTERS = 4000
+
+
+def frequent_words(
+    lines: DataFrame,
+    text: str = "value",
+    support: float = 0.001,
+    error: float = 0.0005,
+    counters: int = SUMMARY_COUNTERS,
+) -> DataFrame:
+    """(word, approx_count) of every word with count >= ``support`` x N, where N
+    is the number of words, and of no word below ``error`` x N.
+
+    One pass: words are split on the JVM side, every task keeps a bounded
+    Misra-Gries summary, and the summaries (at most ``counters`` rows per task)
+    are summed per word. Each estimate lies in [f - N/(counters+1), f], so with
+    N/(counters+1) <= ``error`` x N a cut at ``error`` x N returns every word at
+    ``support`` and none below ``error``. ``support`` must be at least twice
+    ``error``.
+    """
+    if counters + 1 < 1.0 / error or support < 2 * error:
+        raise ValueError("need counters + 1 >= 1/error and support >= 2 * error")
+    def summarise(batches):
+        # Misra-Gries in weighted merge form: each Arrow batch is counted
+        # exactly, merged into the running summary, and the summary is cut back
+        # to ``counters`` entries by subtracting the (counters+1)-th largest
+        # count. Ends with one null-word row carrying the task's word total.
+        import pandas as pd
+
+        summary = pd.Series(dtype="int64")
+        seen = 0
+        for batch in batches:
+            ws = batch["word"]
+            seen += len(ws)
+            if not len(ws):
+                continue
+            summary = summary.add(ws.value_counts(), fill_value=0).astype("int64")
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame({"word": summary.index.astype(object), "count": summary.values.astype("int64")})
+        yield pd.DataFrame({"word": [None], "count": [seen]})
+
+    words_df = lines.select(F.explode(words(F.col(text))).alias("word"))
+    summaries = words_df.mapInPandas(summarise, "word string, count bigint")
+    summed = summaries.groupBy("word").agg(F.sum("count").alias("approx_count"))
+    summed = summed.persist()
+    total = summed.filter(F.col("word").isNull()).first()
+    n = int(total["approx_count"]) if total and total["approx_count"] is not None else 0
+    return summed.filter(F.col("word").isNotNull() & (F.col("approx_count") >= F.lit(error * n)))
+
+
+def approx_distinct_words(lines: DataFrame, text: str = "value", rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of the number of distinct words, as one row."""
+    return lines.select(F.explode(words(F.col(text))).alias("word")).agg(
+        F.approx_count_distinct("word", rsd).cast("bigint").alias("approx_distinct_words")
+    )
