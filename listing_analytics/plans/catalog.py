@@ -157,7 +157,11 @@ def listing_preview(spark: SparkSession, tables: str, n: int = PREVIEW_ROWS) ->
 
 def numeric_summary(spark: SparkSession, tables: str) -> DataFrame:
     """count, mean, sample stddev, min, max of filled price and rating count."""
-    filled = cleaning.fill_numeric_defaults(listings(spark, tables).select("price", "rating_number"))
+    raw = listings(spark, tables)
+    filled = raw.select(
+        F.coalesce(F.col("price"), F.lit(0.0)).alias("price"),
+        F.coalesce(F.col("rating_number"), F.lit(0)).alias("rating_number"),
+    )
     return profiling.numeric_summary(filled, ("price", "rating_number"))
 
 

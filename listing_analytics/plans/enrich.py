@@ -225,9 +225,9 @@ def _usable(url: str) -> str:
 HI_RES_IMAGE_CHECK_SQL = f"""
 SELECT parent_asin,
        CAST(len(coalesce(images, [])) AS INTEGER) AS image_count,
-       CAST(len(list_filter(coalesce(images, []), x -> {_usable('x.hi_res')})) AS INTEGER) AS hi_res_count,
-       len(list_filter(coalesce(images, []), x -> {_usable('x.hi_res')})) > 0 AS has_hi_res,
-       coalesce({_usable("list_filter(coalesce(images, []), x -> x.variant = 'MAIN')[1].hi_res")}, false) AS main_hi_res
+       CAST(len(list_filter(coalesce(images, []), lambda x: {_usable('x.hi_res')})) AS INTEGER) AS hi_res_count,
+       len(list_filter(coalesce(images, []), lambda x: {_usable('x.hi_res')})) > 0 AS has_hi_res,
+       coalesce({_usable("list_filter(coalesce(images, []), lambda x: x.variant = 'MAIN')[1].hi_res")}, false) AS main_hi_res
 FROM listings
 """
 
