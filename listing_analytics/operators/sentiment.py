@@ -55,5 +55,7 @@ def with_sentiment(trusted: DataFrame, weight: float = SENTIMENT_WEIGHT) -> Data
     sentiment = F.when(hits == 0, F.lit(0.0)).otherwise(
         (F.col("positive_words") - F.col("negative_words")).cast("double") / hits
     )
-    adjusted = F.least(F.greatest(F.col("trust_score") + F.lit(weight) * F.col("sentiment"), F.lit(0.0)), F.lit(5.0))
+    # greatest/least skip nulls, so a null trust score is kept null explicitly.
+    clipped = F.least(F.greatest(F.col("trust_score") + F.lit(weight) * F.col("sentiment"), F.lit(0.0)), F.lit(5.0))
+    adjusted = F.when(F.col("trust_score").isNotNull(), clipped)
     return staged.withColumn("sentiment", sentiment).withColumn("sentiment_trust_score", adjusted).drop("_words")
