@@ -1,8 +1,9 @@
 """Lexicon sentiment of listing copy and the sentiment-adjusted trust score.
 
 Sentiment is counted over the words of the cleaned description and the
-cleaned feature bullets with array functions on the JVM side: no UDF and no
-explode, so every listing is scored inside one projection.
+cleaned feature bullets with one regular-expression scan per lexicon on the
+JVM side: no UDF and no explode, so every listing is scored inside one
+projection.
 """
 
 from __future__ import annotations
@@ -10,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_analytics.functions.text import norm_text
-from listing_analytics.operators.counting import words
+from listing_analytics.functions.text import WS_CLASS, norm_text
 
 # Words that signal a favourable description of a product.
 POSITIVE_WORDS = (
@@ -31,25 +31,24 @@ NEGATIVE_WORDS = (
 SENTIMENT_WEIGHT = 0.5
 
 
-def listing_words(df: DataFrame) -> Column:
-    """Words of the cleaned description and every cleaned feature bullet."""
+def listing_text(df: DataFrame) -> Column:
+    """Cleaned description and every cleaned feature bullet, space-separated."""
     bullets = F.transform(F.coalesce(F.col("features"), F.array().cast("array<string>")), lambda x: norm_text(x))
-    text = F.concat_ws(" ", F.col("clean_description"), F.array_join(bullets, " "))
-    return words(text)
+    return F.concat_ws(" ", F.col("clean_description"), F.array_join(bullets, " "))
 
 
-def _hits(ws: Column, lexicon: tuple[str, ...]) -> Column:
-    lex = F.array(*[F.lit(w) for w in lexicon])
-    return F.size(F.filter(ws, lambda w: F.array_contains(lex, w)))
+def _hits(text: Column, lexicon: tuple[str, ...]) -> Column:
+    """Number of whole words of ``text`` found in ``lexicon``, by one regex scan."""
+    pattern = f"(?<![^{WS_CLASS}])(?:{'|'.join(lexicon)})(?![^{WS_CLASS}])"
+    return F.size(F.regexp_extract_all(text, F.lit(pattern), 0))
 
 
 def with_sentiment(trusted: DataFrame, weight: float = SENTIMENT_WEIGHT) -> DataFrame:
     """Append positive_words, negative_words, sentiment in [-1, 1] and
     ``sentiment_trust_score`` = trust_score + weight x sentiment, kept in [0, 5]
     (null when trust_score is null)."""
-    ws = listing_words(trusted)
-    staged = trusted.withColumn("_words", ws).withColumns(
-        {"positive_words": _hits(F.col("_words"), POSITIVE_WORDS), "negative_words": _hits(F.col("_words"), NEGATIVE_WORDS)}
+    staged = trusted.withColumn("_text", listing_text(trusted)).withColumns(
+        {"positive_words": _hits(F.col("_text"), POSITIVE_WORDS), "negative_words": _hits(F.col("_text"), NEGATIVE_WORDS)}
     )
     hits = F.col("positive_words") + F.col("negative_words")
     sentiment = F.when(hits == 0, F.lit(0.0)).otherwise(
@@ -58,4 +57,4 @@ def with_sentiment(trusted: DataFrame, weight: float = SENTIMENT_WEIGHT) -> Data
     # greatest/least skip nulls, so a null trust score is kept null explicitly.
     clipped = F.least(F.greatest(F.col("trust_score") + F.lit(weight) * F.col("sentiment"), F.lit(0.0)), F.lit(5.0))
     adjusted = F.when(F.col("trust_score").isNotNull(), clipped)
-    return staged.withColumn("sentiment", sentiment).withColumn("sentiment_trust_score", adjusted).drop("_words")
+    return staged.withColumn("sentiment", sentiment).withColumn("sentiment_trust_score", adjusted).drop("_text")
