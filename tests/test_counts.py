@@ -128,3 +128,10 @@ def test_approx_distinct_words_within_5_percent(spark, tables):
     exact = len(python_words(tables))
     est = counts.approx_distinct_words(spark, tables).first().approx_distinct_words
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_merge_job_writes_counts_and_quarantine(spark, tables, scratch):
+    expected, bad = python_merge(tables)
+    got = counts.merge_count_lines_job(spark, tables, f"{scratch}/out", f"{scratch}/bad").collect()
+    assert {r.key: r["count"] for r in got} == expected
+    assert sorted(r.line_id for r in spark.read.parquet(f"{scratch}/bad").collect()) == sorted(bad)

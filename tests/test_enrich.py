@@ -104,3 +104,12 @@ def test_sentiment_scores(spark):
     assert got["a"].sentiment_trust_score == 4.5
     assert (got["b"].negative_words, got["b"].sentiment, got["b"].sentiment_trust_score) == (2, -1.0, 3.5)
     assert got["c"].sentiment == 0.0 and got["c"].sentiment_trust_score is None
+
+
+def test_validate_and_clean_splits_rows(spark, tables, scratch):
+    flags = enrich.metadata_range_validation(spark, tables).collect()
+    cleaned = enrich.validate_and_clean(spark, tables, f"{scratch}/bad").collect()
+    bad = spark.read.parquet(f"{scratch}/bad").collect()
+    assert len(cleaned) == sum(r.valid for r in flags)
+    assert len(bad) == sum(not r.valid for r in flags)
+    assert all(not r.valid for r in bad)
