@@ -150,14 +150,12 @@ def frequent_words(
         # Misra-Gries in weighted merge form: each Arrow batch is counted
         # exactly, merged into the running summary, and the summary is cut back
         # to ``counters`` entries by subtracting the (counters+1)-th largest
-        # count. Ends with one null-word row carrying the task's word total.
+        # count.
         import pandas as pd
 
         summary = pd.Series(dtype="int64")
-        seen = 0
         for batch in batches:
             ws = batch["word"]
-            seen += len(ws)
             if not len(ws):
                 continue
             summary = summary.add(ws.value_counts(), fill_value=0).astype("int64")
@@ -165,15 +163,13 @@ def frequent_words(
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
         yield pd.DataFrame({"word": summary.index.astype(object), "count": summary.values.astype("int64")})
-        yield pd.DataFrame({"word": [None], "count": [seen]})
 
     words_df = lines.select(F.explode(words(F.col(text))).alias("word"))
     summaries = words_df.mapInPandas(summarise, "word string, count bigint")
     summed = summaries.groupBy("word").agg(F.sum("count").alias("approx_count"))
-    summed = summed.persist()
-    total = summed.filter(F.col("word").isNull()).first()
-    n = int(total["approx_count"]) if total and total["approx_count"] is not None else 0
-    return summed.filter(F.col("word").isNotNull() & (F.col("approx_count") >= F.lit(error * n)))
+    # N as a scalar subquery: a JVM-only count of words per line, summed.
+    n = word_total(lines, text).select("total").scalar()
+    return summed.filter(F.col("approx_count") >= F.lit(error) * n)
 
 
 def approx_distinct_words(lines: DataFrame, text: str = "value", rsd: float = 0.01) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Everything here is a projection except the two steps that need a statistic of
 the whole table (feature scaling and label numbering). Those compute a small
-aggregate first — three standard deviations, or one row per category — and
-only that bounded result reaches the driver or a broadcast.
+aggregate — three standard deviations collected as numbers, or one row per
+category joined back — and nothing larger reaches the driver.
 """
 
 from __future__ import annotations
@@ -89,15 +89,18 @@ def drop_nan_features(rows: DataFrame) -> DataFrame:
 
 def feature_deviations(rows: DataFrame) -> list[float]:
     """Sample standard deviation of each feature over all rows, as 3 numbers
-    (0 where undefined). One aggregate pass; only three doubles reach the driver."""
+    (0 where undefined). One aggregate pass, like fitting a scaler: only three
+    doubles reach the driver, and the scaling itself then runs as a plain
+    projection instead of re-evaluating the statistics in every later pass."""
     stats = rows.agg(*[F.stddev_samp(n).alias(n) for n in FEATURE_NAMES]).first()
     return [float(stats[n]) if stats[n] is not None else 0.0 for n in FEATURE_NAMES]
 
 
 def scale_features(rows: DataFrame, deviations: Sequence[float], out: str = "scaled_features") -> DataFrame:
-    """Divide each feature by its deviation, without centring; a zero deviation gives 0."""
+    """Divide each feature by its deviation, without centring; a zero or
+    undefined deviation gives 0."""
     scaled = [
-        (F.col(n) / F.lit(s)) if s not in (0.0,) and s == s else F.lit(0.0)
+        F.col(n) / F.lit(s) if s != 0.0 and s == s else F.lit(0.0)
         for n, s in zip(FEATURE_NAMES, deviations)
     ]
     return rows.withColumn(out, F.array(*[c.cast("double") for c in scaled]))
