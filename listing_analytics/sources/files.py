@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,11 @@ from pyspark.sql import types as T
 
 
 def _norm(path: str) -> str:
+    """A comparable form of a path: local ``file:`` URIs become plain paths."""
     p = path.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") else p
+    if p.startswith("file:"):
+        p = "/" + urlparse(p).path.lstrip("/")
+    return p
 
 
 def input_paths(df: DataFrame) -> list[str]:

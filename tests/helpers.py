@@ -33,4 +33,6 @@ def sql_rows(tables: str, sql: str):
 
 
 def table_rows(tables: str, name: str):
-    return duckdb.sql(f"SELECT * FROM read_parquet('{tables}/{name}.parquet')").df().to_dict("records")
+    """All rows of a table as dicts; SQL NULL stays None, distinct from NaN."""
+    rel = duckdb.sql(f"SELECT * FROM read_parquet('{tables}/{name}.parquet')")
+    return [dict(zip(rel.columns, row)) for row in rel.fetchall()]

@@ -69,16 +69,14 @@ def test_duplicate_report(spark, tables):
 
 
 def _plain(v):
-    """Arrays and maps read through pandas as plain Python values."""
-    if hasattr(v, "tolist"):
-        v = v.tolist()
+    """NaN as a comparable marker; lists and maps element by element."""
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, list):
         return [_plain(x) for x in v]
     if isinstance(v, dict):
         return {k: _plain(x) for k, x in v.items()}
-    return None if v is None or (isinstance(v, float) and v != v) else v
+    return v
 
 
 def test_feature_vectors_leave_out_nan_rows(spark, tables):

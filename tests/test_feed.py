@@ -122,7 +122,7 @@ def test_arrivals_by_hour(spark, tables):
     for r in table_rows(tables, "listing_feed"):
         y, m, d, h = r["feed_file"].split("/")[1:5]
         hour = datetime(int(y), int(m), int(d), int(h), tzinfo=timezone.utc)
-        received = r["received_at"].to_pydatetime()
+        received = r["received_at"].astimezone(timezone.utc)
         e = expected.setdefault(hour, [0, 0, 0])
         e[0] += 1
         e[1] += strict_object(r["line"]) is not None
