@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.records import record_title, strict_object
-from listing_analytics.functions.text import WS_CHARS, WS_CLASS, strip_ws
+from listing_analytics.functions.text import WS_CLASS, strip_ws
 
 # A word is a maximal run of characters outside the 29-character whitespace set.
 WORD_PATTERN = f"[^{WS_CLASS}]+"
@@ -107,20 +107,6 @@ def invalid_count_lines(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",))
     return parsed.filter(F.col("problem").isNotNull()).select(*keep, "line", "problem")
 
 
-__all__ = [
-    "WS_CHARS",
-    "words",
-    "word_frequency",
-    "word_total",
-    "strict_titles",
-    "title_frequency",
-    "parse_count_lines",
-    "merge_counts",
-    "invalid_count_lines",
-    "frequent_words",
-    "approx_distinct_words",
-]
-
 
 # Counters kept per task by the frequent-words summary; the estimate of a word
 # is at most (words seen) / (SUMMARY_COUNTERS + 1) below its true count.

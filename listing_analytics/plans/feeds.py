@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions.formats import key_count_line, unescape_key
 from listing_analytics.functions.records import is_strict_object
-from listing_analytics.operators import cleaning, counting
+from listing_analytics.operators import cleaning, counting, profiling
 from listing_analytics.schemas import CLEANED_SCHEMA, LISTING_FIELDS
 from listing_analytics.sources import feeds, files
 from listing_analytics.sources.tables import read_table
@@ -116,8 +116,6 @@ def clean_listing_feed(
 
 def cleaning_report(cleaned: DataFrame, preview_rows: int = 5) -> dict[str, DataFrame]:
     """The reports the cleaning job prints about its output."""
-    from listing_analytics.operators import profiling
-
     return {
         "preview": profiling.preview(cleaned, preview_rows),
         "category_counts": profiling.category_counts(cleaned),
