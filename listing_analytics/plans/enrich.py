@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from listing_analytics.sources.workspace import fresh_dir
 
 SUGGESTIONS_PER_WORD = 3
 
+log = logging.getLogger(__name__)
+
 
 def trust_score(spark: SparkSession, tables: str) -> DataFrame:
     """Trust of every cleaned listing: rating, reduced by 20% under 10 ratings."""
@@ -54,8 +58,13 @@ def feature_rows(spark: SparkSession, tables: str) -> DataFrame:
     return features.feature_rows(cleaned_listings(spark, tables))
 
 
-def feature_vectors(spark: SparkSession, tables: str) -> DataFrame:
-    """[trust_score, price, description_length] per cleaned listing, NaN rows left out."""
+def feature_vectors(spark: SparkSession, tables: str, report: bool = True) -> DataFrame:
+    """[trust_score, price, description_length] per cleaned listing, NaN rows left out.
+
+    With ``report`` the number of rows left out is counted (one aggregate) and logged.
+    """
+    if report:
+        log.info("feature rows left out for a NaN feature: %d", nan_feature_rows(spark, tables))
     return features.drop_nan_features(feature_rows(spark, tables)).select("parent_asin", "features")
 
 
@@ -138,9 +147,17 @@ def hi_res_image_check(spark: SparkSession, tables: str) -> DataFrame:
 RANGE_FLAGS = ["bad_price", "bad_rating", "bad_rating_number", "bad_store", "valid"]
 
 
-def metadata_range_validation(spark: SparkSession, tables: str) -> DataFrame:
-    """Range-check flags of every raw listing."""
-    return quality.range_checks(listings(spark, tables)).select("parent_asin", *RANGE_FLAGS)
+def metadata_range_validation(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
+    """Range-check flags of every raw listing.
+
+    The failing listings, whole and with their flags, are written to the
+    ``quarantine`` table (replaced on rerun); :func:`validate_and_clean` passes
+    the valid ones on to cleaning.
+    """
+    quarantine = quarantine or fresh_dir(spark, "range-quarantine")
+    checked = quality.range_checks(listings(spark, tables))
+    checked.filter(~F.col("valid")).write.mode("overwrite").parquet(quarantine)
+    return checked.select("parent_asin", *RANGE_FLAGS)
 
 
 def validate_and_clean(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:

@@ -100,18 +100,26 @@ def clean_listing_feed(
     tables: str,
     primary: str | None = None,
     secondary: str | None = None,
+    reports: str | None = None,
 ) -> DataFrame:
     """The cleaning job end to end.
 
     Parses every feed line with the declared schema, cleans the records,
     writes them as JSON Lines to ``primary`` and then ``secondary`` (each
     replaced, the cleaned rows computed once) and returns ``primary`` read
-    back with the cleaned schema. A rerun replaces both outputs.
+    back with the cleaned schema. A rerun replaces both outputs. The
+    job's reports on the written rows (preview, category counts,
+    known-category preview, price and rating-count summary, distinct clean
+    titles) are written as small tables under ``reports``.
     """
     primary = primary or fresh_dir(spark, "cleaned-primary")
     secondary = secondary or fresh_dir(spark, "cleaned-secondary")
-    files.write_json_many(clean_feed_records(spark, tables), [primary, secondary])
-    return files.read_json(spark, primary, CLEANED_SCHEMA)
+    files.write_json_many(clean_feed_records(spark, tables), [primary, secondary], CLEANED_SCHEMA)
+    cleaned = files.read_json(spark, primary, CLEANED_SCHEMA)
+    reports = reports or fresh_dir(spark, "cleaning-reports")
+    for name, report in cleaning_report(cleaned).items():
+        report.write.mode("overwrite").parquet(f"{reports}/{name}")
+    return cleaned
 
 
 def cleaning_report(cleaned: DataFrame, preview_rows: int = 5) -> dict[str, DataFrame]:

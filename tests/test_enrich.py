@@ -111,3 +111,8 @@ def test_validate_and_clean_splits_rows(spark, tables, scratch):
     assert len(cleaned) == sum(r.valid for r in flags)
     assert len(bad) == sum(not r.valid for r in flags)
     assert all(not r.valid for r in bad)
+
+
+def test_range_validation_quarantines_failures(spark, tables, scratch):
+    flags = enrich.metadata_range_validation(spark, tables, f"{scratch}/q").collect()
+    assert spark.read.parquet(f"{scratch}/q").count() == sum(not r.valid for r in flags)

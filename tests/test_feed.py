@@ -132,3 +132,11 @@ def test_arrivals_by_hour(spark, tables):
         for r in feeds.feed_arrivals_by_hour(spark, tables).collect()
     }
     assert got == expected
+
+
+def test_cleaning_job_writes_reports(spark, small, scratch):
+    feeds.clean_listing_feed(spark, small, f"{scratch}/p", f"{scratch}/s", f"{scratch}/r")
+    counts = spark.read.parquet(f"{scratch}/r/category_counts").collect()
+    assert sum(r["count"] for r in counts) == feeds.clean_feed_records(spark, small).count()
+    assert spark.read.parquet(f"{scratch}/r/distinct_titles").count() == 1
+    assert spark.read.parquet(f"{scratch}/r/preview").count() <= 5
