@@ -76,9 +76,12 @@ def nan_feature_rows(spark: SparkSession, tables: str) -> int:
 
 def scaled_rows(spark: SparkSession, tables: str, keep: tuple[str, ...] = ("parent_asin",)) -> DataFrame:
     """Feature rows (NaN rows left out) with ``scaled_features``: each feature
-    divided by its sample standard deviation over all feature rows."""
+    divided by its sample standard deviation over all feature rows. The rows
+    are spread over as many partitions as their count calls for, ready for
+    the iterative model fits."""
     rows = features.drop_nan_features(features.feature_rows(cleaned_listings(spark, tables), keep=keep))
-    return features.scale_features(rows, features.feature_deviations(rows))
+    count, deviations = features.feature_stats(rows)
+    return features.size_for_fit(features.scale_features(rows, deviations), count)
 
 
 def scaled_features(spark: SparkSession, tables: str) -> DataFrame:
