@@ -49,3 +49,16 @@ def test_completion_gives_at_most_three_per_word(spark, small):
     partial = spark.createDataFrame([(r.word,) for r in per_word[:5]], "partial_title string")
     done = models.complete_partial_titles(partial, table).collect()
     assert all(r.completion.startswith(r.partial_title + " ") for r in done)
+
+
+def test_zero_deviation_feature_gets_zero_coefficient(spark):
+    # Made-up rows whose middle feature is constant zero after scaling.
+    rows = spark.createDataFrame(
+        [([1.0, 0.0, 2.0], 1.0), ([2.0, 0.0, 1.0], 2.5), ([3.0, 0.0, 5.0], 2.9), ([4.0, 0.0, 3.0], 4.2)],
+        "scaled_features array<double>, label double",
+    )
+    model = models.fit_regression(models._vector(rows))
+    x = np.array([[1, 2], [2, 1], [3, 5], [4, 3]], float)
+    beta, *_ = np.linalg.lstsq(np.column_stack([x, np.ones(4)]), [1.0, 2.5, 2.9, 4.2], rcond=None)
+    assert model.coefficients[1] == 0.0
+    assert np.allclose([model.coefficients[0], model.coefficients[2], model.intercept], beta, atol=1e-6)
