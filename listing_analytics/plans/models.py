@@ -241,6 +241,50 @@ def embedding_title_completion(spark: SparkSession, tables: str) -> DataFrame:
     return completion_table(cleaned_listings(spark, tables))
 
 
+# Share of listings whose titles are held out when measuring completion.
+HOLDOUT_SHARE = 0.1
+
+
+def title_pairs(cleaned: DataFrame) -> DataFrame:
+    """(word, next_word) for every adjacent pair of non-empty title tokens."""
+    grams = features.with_title_bigrams(features.with_title_tokens(cleaned)).select(
+        F.explode("title_bigrams").alias("bigram")
+    )
+    return grams.select(
+        F.substring_index("bigram", " ", 1).alias("word"), F.substring_index("bigram", " ", -1).alias("next_word")
+    ).filter((F.col("word") != "") & (F.col("next_word") != ""))
+
+
+def completion_accuracy(spark: SparkSession, tables: str, holdout: float = HOLDOUT_SHARE) -> DataFrame:
+    """Held-out accuracy of title completion.
+
+    Listings are split by a keyed hash of their id; suggestion tables are
+    built from the other titles, once ranked with embeddings and once by
+    bigram count alone. Every adjacent word pair of a held-out title is a
+    test: a hit when the true next word is among the three suggestions for
+    the word before it. Each test is one equi-join lookup on (word, next word).
+    """
+    from listing_analytics.functions.scores import uniform_draw
+    from listing_analytics.plans.enrich import next_words
+
+    cleaned = cleaned_listings(spark, tables)
+    held = uniform_draw(F.col("parent_asin"), SEED) < F.lit(holdout)
+    train, test = cleaned.filter(~held), cleaned.filter(held)
+    pairs = title_pairs(test)
+    tables_by_method = {
+        "embedding": completion_table(train).select("word", F.col("suggestion").alias("next_word")),
+        "frequency": next_words(bigram_vocabulary(train)).select("word", "next_word"),
+    }
+    results = None
+    for method, table in tables_by_method.items():
+        hits = table.withColumn("_hit", F.lit(1))
+        scored = pairs.join(hits, ["word", "next_word"], "left").agg(
+            F.count(F.lit(1)).alias("pairs"), F.count("_hit").alias("hits")
+        ).select(F.lit(method).alias("method"), "pairs", "hits", (F.col("hits") / F.col("pairs")).alias("accuracy"))
+        results = scored if results is None else results.unionByName(scored)
+    return results
+
+
 # The labels in plain SQL over views named after the tables.
 OUTCOME_LABELS_SQL = """
 SELECT parent_asin, count(*) AS observations, CAST(sum(sessions) AS BIGINT) AS sessions,
