@@ -178,20 +178,28 @@ def train_and_score_listings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def embedding_sentences(cleaned: DataFrame) -> DataFrame:
-    """Word sequences of every cleaned title and cleaned description, whole."""
-    titles = cleaned.select(words(F.col("clean_title")).alias("sentence"))
-    descriptions = cleaned.select(words(F.col("clean_description")).alias("sentence"))
-    return titles.unionByName(descriptions).filter(F.size("sentence") > 0)
+    """Word sequences of every cleaned title and cleaned description, whole,
+    from one pass over the listings (two sentences per row, empty ones dropped)."""
+    both = F.array(words(F.col("clean_title")), words(F.col("clean_description")))
+    return cleaned.select(F.explode(both).alias("sentence")).filter(F.size("sentence") > 0)
 
 
 def fit_embeddings(sentences: DataFrame, size: int = EMBEDDING_SIZE, seed: int = SEED):
-    """Word2Vec skip-gram embeddings, trained over as many partitions as the input has."""
+    """Word2Vec skip-gram embeddings, trained over as many partitions as the input has.
+
+    Training reads the sentences several times (vocabulary, then the passes),
+    so they are kept in memory and on disk for the fit and released after it.
+    """
     parts = max(1, sentences.rdd.getNumPartitions())
     w2v = Word2Vec(
         vectorSize=size, minCount=2, seed=seed, inputCol="sentence", outputCol="_v",
         numPartitions=parts, maxIter=1, windowSize=5,
     )
-    return w2v.fit(sentences)
+    kept = sentences.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return w2v.fit(kept)
+    finally:
+        kept.unpersist()
 
 
 def _cosine(a: F.Column, b: F.Column) -> F.Column:
