@@ -273,3 +273,61 @@ SELECT main_category, count(*) AS listings, avg(average_rating) AS mean_rating,
        CAST(sum(rating_number) AS BIGINT) AS total_ratings
 FROM {CLEANED} GROUP BY main_category
 """
+
+# Lower-cased clean title split at every single ASCII whitespace character,
+# trailing empty tokens dropped ('' gives ['']).
+_SPLIT = "[ \\t\\n\\v\\f\\r]"
+_TOKENS = (
+    f"(CASE WHEN lower(clean_title) <> '' AND regexp_replace(lower(clean_title), '{_SPLIT}+$', '') = '' "
+    f"THEN []::VARCHAR[] ELSE string_split_regex(regexp_replace(lower(clean_title), '{_SPLIT}+$', ''), '{_SPLIT}') END)"
+)
+_BIGRAMS = "list_transform(range(len(tokens) - 1), lambda i: tokens[i + 1] || ' ' || tokens[i + 2])"
+
+TITLE_TOKENS_SQL = f"SELECT parent_asin, clean_title, {_TOKENS} AS title_tokens FROM {CLEANED}"
+
+TITLE_BIGRAMS_SQL = f"""
+SELECT parent_asin, {_BIGRAMS} AS title_bigrams
+FROM (SELECT parent_asin, {_TOKENS} AS tokens FROM {CLEANED})
+"""
+
+TITLE_BIGRAM_VOCABULARY_SQL = f"""
+WITH t AS (SELECT row_number() OVER () AS rid, {_TOKENS} AS tokens FROM {CLEANED}),
+     g AS (SELECT rid, unnest({_BIGRAMS}) AS bigram FROM t)
+SELECT bigram, count(*) AS count, count(DISTINCT rid) AS listings FROM g GROUP BY bigram
+"""
+
+NEXT_WORD_SUGGESTIONS_SQL = f"""
+WITH v AS ({TITLE_BIGRAM_VOCABULARY_SQL}),
+     p AS (SELECT split_part(bigram, ' ', 1) AS word, split_part(bigram, ' ', 2) AS next_word, count FROM v),
+     r AS (SELECT word, CAST(row_number() OVER (PARTITION BY word ORDER BY count DESC, next_word) AS INTEGER) AS rank,
+                  next_word, count FROM p WHERE word <> '' AND next_word <> '')
+SELECT * FROM r WHERE rank <= 3
+"""
+
+_FEATURES = f"""
+SELECT parent_asin, {trust()} AS t, price AS p, CAST(len(description) AS DOUBLE) AS d FROM {CLEANED}
+"""
+_KEPT = f"""
+SELECT * FROM ({_FEATURES})
+WHERE t IS NOT NULL AND p IS NOT NULL AND NOT isnan(t) AND NOT isnan(p) AND NOT isnan(d)
+"""
+
+FEATURE_VECTORS_SQL = f"SELECT parent_asin, [t, p, d] AS features FROM ({_KEPT})"
+
+
+def _scaled(col: str) -> str:
+    s = f"stddev_samp({col}) OVER ()"
+    return f"CASE WHEN {s} IS NULL OR {s} = 0 OR isnan({s}) THEN 0.0 ELSE {col} / {s} END"
+
+
+SCALED_FEATURES_SQL = f"""
+SELECT parent_asin, [{_scaled('t')}, {_scaled('p')}, {_scaled('d')}] AS scaled_features FROM ({_KEPT})
+"""
+
+DUPLICATE_LISTING_REPORT_SQL = """
+SELECT parent_asin, count(*) AS rows,
+       count(DISTINCT {'a': main_category, 'b': title, 'c': average_rating, 'd': rating_number, 'e': features,
+                       'f': description, 'g': price, 'h': images, 'i': videos, 'j': store, 'k': categories,
+                       'l': details, 'm': bought_together}) AS versions
+FROM listings WHERE parent_asin IS NOT NULL GROUP BY parent_asin HAVING count(*) > 1
+"""

@@ -31,6 +31,13 @@ PAIRS = {
     "metadata_range_validation": (enrich.metadata_range_validation, enrich.METADATA_RANGE_VALIDATION_SQL),
     "store_trust_summary": (enrich.store_trust_summary, enrich.STORE_TRUST_SUMMARY_SQL),
     "category_trust_profile": (enrich.category_trust_profile, enrich.CATEGORY_TRUST_PROFILE_SQL),
+    "title_tokens": (enrich.title_tokens, enrich.TITLE_TOKENS_SQL),
+    "title_bigrams": (enrich.title_bigrams, enrich.TITLE_BIGRAMS_SQL),
+    "title_bigram_vocabulary": (enrich.title_bigram_vocabulary, enrich.TITLE_BIGRAM_VOCABULARY_SQL),
+    "next_word_suggestions": (enrich.next_word_suggestions, enrich.NEXT_WORD_SUGGESTIONS_SQL),
+    "feature_vectors": (enrich.feature_vectors, enrich.FEATURE_VECTORS_SQL),
+    "scaled_features": (enrich.scaled_features, enrich.SCALED_FEATURES_SQL),
+    "duplicate_listing_report": (enrich.duplicate_listing_report, enrich.DUPLICATE_LISTING_REPORT_SQL),
     "word_frequency": (counts.word_frequency, counts.WORD_FREQUENCY_SQL),
     "word_total": (counts.word_total, counts.WORD_TOTAL_SQL),
     "top_words": (counts.top_words, counts.TOP_WORDS_SQL),
