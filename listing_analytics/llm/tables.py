@@ -1,0 +1,27 @@
+"""Intermediate tables in the shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from listing_analytics.sources.workspace import fresh_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table in the shared folder and read it back.
+
+    Later steps start from the written files, so a lost executor costs no
+    earlier work and several readers do not compute the rows again.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A stored table of short rows, marked for broadcast only if it has at most ``rows`` rows.
+
+    A larger one is returned as it is, for a shuffle join.
+    """
+    return F.broadcast(table) if table.count() <= rows else table
