@@ -1,22 +1,10 @@
-"""Loading the catalogue's Parquet tables from a folder of tables."""
+"""Loading Parquet tables from a folder of tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
-    """The table ``name`` stored as ``<root>/<name>.parquet``.
-
-    Parquet keeps column pruning and filter pushdown available to every query
-    built on top of the returned DataFrame. A table whose files split into
-    fewer scan tasks than the cluster has cores (one small file with a single
-    row group) is spread round-robin over the cores when ``spread`` is set, so
-    the text cleaning downstream is not left to one task; a large table
-    already has more splits than cores and is returned as scanned.
-    """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table ``name`` stored as ``<root>/<name>.parquet``, split as Spark's scan splits it."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
