@@ -139,6 +139,11 @@ def document_levels(text: Column) -> dict[str, Column]:
     return {"domain": domain_of(token_count(text)), "lang": F.col("lang"), "source": F.col("source")}
 
 
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, lang, source and more) mixed to WEIGHTS within as many tokens as they hold."""
+    return mix_sources(docs, "doc_id", document_levels(F.col("text")), token_count(F.col("text")), WEIGHTS)
+
+
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Documents mixed to the weights of their kind, language and source, within as many tokens as there are."""
     docs = read_table(spark, tables, "documents")

@@ -165,6 +165,13 @@ def score_quality(docs: DataFrame, text_col: str, weights: np.ndarray) -> DataFr
     return rows.withColumn("score", scored)
 
 
+def keep_good(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that score 0.5 or more by a classifier learned from ``labelled`` texts and their ``labels``."""
+    weights = fit_quality(labelled, labels, "doc_id", "text", "quality")
+    scored = score_quality(docs.withColumn("_row", F.struct(*docs.columns)), "text", weights)
+    return scored.filter(F.col("score") >= 0.5).select("_row.*")
+
+
 def held_out(id_col: str) -> Column:
     """Whether a row is kept from training: a third of all ids, by checksum."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))

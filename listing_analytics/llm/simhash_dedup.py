@@ -196,6 +196,18 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle: int =
     return rows.join(named, "fp").select(id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def keep_first(docs: DataFrame, id_col: str, text_col: str, shingle: int = 3, bits: int = 3) -> DataFrame:
+    """One row of each group of near duplicates, the one with the smallest id, unchanged.
+
+    Of rows that repeat an id, one is kept at most; a null id is never kept
+    beside other ids of its group.
+    """
+    groups = near_duplicates(docs, id_col, text_col, shingle, bits)
+    first = groups.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_first")).distinct()
+    kept = docs.join(stored(first, "first-of-group"), F.col(id_col).cast("long").eqNullSafe(F.col("_first")))
+    return kept.drop("_first").dropDuplicates([id_col])
+
+
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(read_table(spark, tables, "documents"), "doc_id", "text")
