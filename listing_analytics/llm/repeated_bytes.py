@@ -6,14 +6,15 @@ of ``length`` bytes has an anchor, its ANCHOR-gram with the smallest hash, and
 equal strings have it in the same place. Neighbouring strings mostly share
 their anchor; together they form a run, told by the hash of all its text. A run
 seen before is repeated as a whole. Only where an anchor occurs in different
-runs are their single strings compared. Sorting, grouping and spilling to disk
-are left to Spark.
+runs are these cut into blocks and, where blocks differ too, into single
+strings. Sorting, grouping and spilling to disk are left to Spark.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,10 @@ from listing_analytics.sources.tables import read_table
 
 ANCHOR = 32
 PIECE = 1 << 20
+#: Strings in a block, from one step to the next.
+BLOCKS = (8, 1)
+#: Most rows, of two or three numbers each, that are broadcast.
+FEW = 3_000_000
 
 
 def window_minima(values: np.ndarray, size: int) -> np.ndarray:
@@ -39,7 +44,7 @@ def window_minima(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def runs_of(data: np.ndarray, length: int, hasher: WindowHasher) -> Iterator[tuple[np.ndarray, ...]]:
-    """Anchor hash, text hash, start and number of strings of every run in a text, a piece at a time."""
+    """Anchor hash, text hash, start, number of strings and anchor place of every run in a text, a piece at a time."""
     for base in range(0, len(data) - length + 1, PIECE):
         part = data[base : base + PIECE + length - 1]
         hasher.load(part)
@@ -49,93 +54,92 @@ def runs_of(data: np.ndarray, length: int, hasher: WindowHasher) -> Iterator[tup
         anchor = (window_minima(ranked, length - ANCHOR + 1) & place).astype(np.int64)
         start = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
         count = np.diff(np.append(start, len(anchor)))
-        yield grams[anchor[start]], hasher.between(start, start + count + length - 1), start + base, count
+        anchor = anchor[start]
+        yield grams[anchor], hasher.between(start, start + count + length - 1), start + base, count, anchor - start
 
 
-def _repeated(hashes: np.ndarray) -> np.ndarray:
-    """Whether a value has occurred before in the array."""
-    again = np.ones(len(hashes), bool)
-    again[np.unique(hashes, return_index=True)[1]] = False
-    return again
+def blocks_of(data: np.ndarray, spans: tuple[np.ndarray, ...], size: int, length: int, hasher: WindowHasher) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same for runs cut into blocks of up to ``size`` strings, counted from their old anchor.
 
+    A block's anchor is the text that all strings of a whole block share, also
+    where the run holds only part of the block.
+    """
+    order = np.argsort(spans[0])
+    start, count, place = (s[order] for s in spans)
+    at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    block = (np.repeat(place, count) - at) // size
+    new = np.flatnonzero((at == 0) | np.append(True, block[1:] != block[:-1]))
+    latest = (np.repeat(start + place, count) - block * size)[new]
+    start, count = (np.repeat(start, count) + at)[new], np.diff(np.append(new, len(at)))
+    for base in range(0, len(data) - length + 1, PIECE):
+        hasher.load(data[base : base + PIECE + length + size])
+        inside = (start >= base) & (start < base + PIECE)
+        first, some = start[inside] - base, count[inside]
+        core = latest[inside] - base
+        core = hasher.between(core, core - size + 1 + length)
+        yield core, hasher.between(first, first + some + length - 1), first + base, some, np.zeros(len(some), np.int64)
 
-def find_runs(texts: DataFrame, length: int) -> DataFrame:
-    """``anchor``, ``run``, ``start``, ``count`` and ``again`` (seen earlier in the same text) with the text's ``row`` and ``doc``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WindowHasher()
-        for batch in batches:
-            for row, doc, text in zip(*(batch.column(i) for i in range(3))):
-                found = list(runs_of(np.frombuffer(text.as_buffer(), np.uint8), length, hasher))
-                if found:
-                    anchor, run_, start, count = map(np.concatenate, zip(*found))
-                    size = len(start)
-                    yield pa.RecordBatch.from_pydict({
-                        "row": np.full(size, row.as_py()), "doc": np.full(size, doc.as_py()), "anchor": anchor.view(np.int64),
-                        "run": run_.view(np.int64), "start": start, "count": count.astype(np.int32), "again": _repeated(run_),
-                    })
-
-    return texts.mapInArrow(run, "row long, doc long, anchor long, run long, start long, count int, again boolean")
 
+def find_runs(texts: DataFrame, length: int, size: int | None = None) -> DataFrame:
+    """``anchor``, ``run``, ``start``, ``count``, ``place`` and ``again`` for every run, with its text's ``row`` and ``doc``.
 
-def find_strings(texts: DataFrame, length: int) -> DataFrame:
-    """``string`` (hash), ``start`` and ``again`` for every string in the ``spans`` (start, count) of a text."""
+    ``again`` tells that the run occurs further ahead in the same text. With
+    ``size``, the runs in the column ``spans`` are cut into blocks instead.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WindowHasher()
         for batch in batches:
-            for row, doc, text, spans in zip(*(batch.column(i) for i in range(4))):
-                data, size = np.frombuffer(text.as_buffer(), np.uint8), len(text.as_buffer())
-                asked = np.zeros(size + 1, np.int32)
-                begin, count = (spans.values.field(i).to_numpy() for i in range(2))
-                np.add.at(asked, begin, 1)
-                np.add.at(asked, begin + count, -1)
-                starts = np.flatnonzero(np.cumsum(asked) > 0)
-                hashes = []
-                for base in range(0, size - length + 1, PIECE):
-                    hasher.load(data[base : base + PIECE + length - 1])
-                    inside = starts[(starts >= base) & (starts < base + PIECE)] - base
-                    hashes.append(hasher.between(inside, inside + length))
-                hashes = np.concatenate(hashes)
-                yield pa.RecordBatch.from_pydict({
-                    "row": np.full(len(starts), row.as_py()), "doc": np.full(len(starts), doc.as_py()),
-                    "string": hashes.view(np.int64), "start": starts, "again": _repeated(hashes),
-                })
-
-    return texts.mapInArrow(run, "row long, doc long, string long, start long, again boolean")
-
-
-def seen_earlier(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Add ``first``, the smallest ``doc`` with the row's ``key``, to the rows whose key occurs in several documents."""
-    first = rows.filter("not again").groupBy(F.col(key).alias("_key")).agg(F.min("doc").alias("first"), F.count("*").alias("_n"))
-    first = broadcast_if_small(stored(first.filter("_n > 1").drop("_n"), name))
-    return rows.join(first, F.col(key) == F.col("_key")).drop("_key")
+            for i in range(batch.num_rows):
+                row, doc, text = (batch.column(k)[i] for k in range(3))
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                if size:
+                    spans = tuple(batch.column(3)[i].values.field(k).to_numpy() for k in range(3))
+                    found = list(blocks_of(data, spans, size, length, hasher))
+                else:
+                    found = list(runs_of(data, length, hasher))
+                if found:
+                    anchor, hashed, start, count, place = map(np.concatenate, zip(*found))
+                    again = np.ones(len(start), bool)
+                    again[np.unique(hashed, return_index=True)[1]] = False
+                    same = {"row": np.full(len(start), row.as_py()), "doc": np.full(len(start), doc.as_py())}
+                    hashes = {"anchor": anchor.view(np.int64), "run": hashed.view(np.int64)}
+                    where = {"start": start, "count": count.astype(np.int32), "place": place.astype(np.int32)}
+                    yield pa.RecordBatch.from_pydict(same | hashes | where | {"again": again})
+
+    return texts.mapInArrow(run, "row long, doc long, anchor long, run long, start long, count int, place int, again boolean")
 
 
 def with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Join ``spans`` (row, start and a second number) as one list per text; broadcast if there are few."""
-    start, other = [c for c in spans.columns if c != "row"]
-    lists = spans.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct(start, other)).alias("spans"))
+    """Join the other columns of ``spans`` as one list of structs per ``row``; broadcast if there are few."""
+    lists = spans.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct(*[c for c in spans.columns if c != "row"])).alias("spans"))
     lists = stored(lists, "span-lists")
-    few = (lists.agg(F.sum(F.size("spans"))).first()[0] or 0) <= 2_000_000
+    few = (lists.agg(F.sum(F.size("spans"))).first()[0] or 0) <= FEW
     return texts.join(F.broadcast(lists) if few else lists, F.col("row") == F.col("_row"), how).drop("_row")
 
 
+def judge(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs seen earlier, and those not seen whose anchor also occurs in other runs."""
+    runs = stored(runs, "runs")
+    anchors = stored(runs.groupBy(F.col("anchor").alias("_anchor")).count().filter("count > 1").select("_anchor"), "repeated-anchors")
+    shared = stored(runs.join(broadcast_if_small(anchors, FEW), F.col("anchor") == F.col("_anchor")).drop("_anchor"), "shared-runs")
+    first = shared.groupBy(F.col("run").alias("_run")).agg(F.min("doc").alias("first"), F.min("anchor").alias("_anchor"), F.count("*").alias("n"))
+    first = stored(first, "distinct-runs")
+    mixed = stored(first.groupBy("_anchor").count().filter("count > 1").select("_anchor"), "mixed-anchors")
+    several = broadcast_if_small(stored(first.filter("n > 1").select("_run", "first"), "repeated-runs"), FEW)
+    judged = shared.join(several, F.col("run") == F.col("_run"), "left").withColumn("seen", F.expr("again or coalesce(doc > first, false)"))
+    unseen = judged.filter("not seen").join(broadcast_if_small(mixed, FEW), F.col("anchor") == F.col("_anchor"), "left_semi")
+    return judged.filter("seen"), unseen.select("row", "start", "count", "place")
+
+
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``row``, ``start`` and ``end`` of overlapping spans that cover all repeated strings of the texts."""
-    runs = stored(find_runs(texts, length), "runs")
-    span = lambda rows, count: rows.select("row", "start", (F.col("start") + count + length - 1).alias("end"))
-    kinds = runs.groupBy(F.col("anchor").alias("_anchor")).agg(F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high"))
-    kinds = stored(kinds.filter("n > 1").select("_anchor", (F.col("low") != F.col("high")).alias("mixed")), "repeated-anchors")
-    shared = stored(runs.join(broadcast_if_small(kinds), F.col("anchor") == F.col("_anchor")).drop("_anchor"), "shared-runs")
-    known = stored(seen_earlier(shared, "run", "repeated-runs").filter("again or doc > first").select("row", "start", "count"), "known-runs")
-    again = shared.filter("again").select("row", "start", "count")
-    whole = known.union(again).distinct()
-    open_ = shared.filter("mixed").select("row", "start", "count").join(whole.select("row", "start"), ["row", "start"], "left_anti")
-    strings = stored(find_strings(with_spans(texts, open_, "inner"), length), "strings")
-    single = seen_earlier(strings, "string", "repeated-strings").filter("doc > first").select("row", "start")
-    single = single.union(strings.filter("again").select("row", "start"))
-    return span(whole, F.col("count")).union(span(single, F.lit(1)))
+    seen, unseen = judge(find_runs(texts, length))
+    found = [seen]
+    for size in BLOCKS:
+        seen, unseen = judge(find_runs(with_spans(texts, unseen, "inner"), length, size))
+        found.append(seen)
+    return reduce(DataFrame.union, found).select("row", "start", (F.col("start") + F.col("count") + length - 1).alias("end"))
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
