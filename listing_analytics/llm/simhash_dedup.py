@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics.llm.components import components
-from listing_analytics.llm.tables import stored
+from listing_analytics.llm.tables import broadcast_if_small, stored
 from listing_analytics.sources.tables import read_table
 
 BLOCK = 1 << 16
@@ -203,9 +203,11 @@ def keep_first(docs: DataFrame, id_col: str, text_col: str, shingle: int = 3, bi
     beside other ids of its group.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle, bits)
-    first = groups.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_first")).distinct()
-    kept = docs.join(stored(first, "first-of-group"), F.col(id_col).cast("long").eqNullSafe(F.col("_first")))
-    return kept.drop("_first").dropDuplicates([id_col])
+    first = groups.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy(F.col(id_col).alias("_first")).count()
+    first = broadcast_if_small(stored(first, "first-of-group"))
+    kept = docs.join(first, F.col(id_col).cast("long").eqNullSafe(F.col("_first")))
+    repeated = kept.filter(F.col("count") > 1).select(docs["*"]).dropDuplicates([id_col])
+    return kept.filter(F.col("count") == 1).select(docs["*"]).union(repeated)
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
