@@ -25,12 +25,12 @@ STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false"}
 JSON_BLANK_CHARS = " \t\r\n"
 
 
-def _wrapped_objects(stripped: Column) -> Column:
-    # Wrapping the text in brackets turns "one object and nothing else" into
-    # "an array with exactly one element": trailing text, a second object or a
-    # missing comma make the whole array unparsable, two objects make size 2.
+def _wrapped_objects(stripped: Column, end: Column) -> Column:
+    # The text becomes the first of two elements; the second holds a mark that
+    # the text cannot know. Text after the object, such as a closing bracket or
+    # a second object, leaves the mark missing or out of its place.
     return F.from_json(
-        F.concat(F.lit("["), stripped, F.lit("]")),
+        F.concat(F.lit("["), stripped, F.lit(',{"end":"'), end, F.lit('"}]')),
         T.ArrayType(T.MapType(T.StringType(), T.StringType())),
         STRICT_JSON_OPTIONS,
     )
@@ -44,12 +44,14 @@ def strict_object(line: Column) -> Column:
     in order, so callers can take the last occurrence.
     """
     s = strip_ws(line)
-    parsed = _wrapped_objects(s)
+    end = F.md5(s)
+    parsed = _wrapped_objects(s, end)
     ok = (
         s.startswith("{")
         & s.endswith("}")
         & parsed.isNotNull()
-        & (F.size(parsed) == F.lit(1))
+        & (F.size(parsed) == F.lit(2))
+        & (F.try_element_at(F.try_element_at(parsed, F.lit(2)), F.lit("end")) == end)
     )
     return F.when(ok, F.element_at(parsed, 1))
 
@@ -65,13 +67,14 @@ def last_value(obj: Column, key: str) -> Column:
     return F.try_element_at(values, F.lit(-1))
 
 
-def record_title(obj: Column, missing: str = "UNKNOWN", null_text: str = "None") -> Column:
-    """Title key of a strict record: the string with leading whitespace removed,
+def record_title(obj: Column, line: Column, missing: str = "UNKNOWN", null_text: str = "None") -> Column:
+    """Title key of a strict record and its line: the string with leading whitespace removed,
     ``missing`` when the key is absent, ``null_text`` when it is JSON null, and
     compact JSON text for numbers, booleans, arrays and objects."""
     value = last_value(obj, "title")
-    # The JSON generator writes non-finite numbers as quoted strings.
-    value = F.when(value.isin('"NaN"', '"Infinity"', '"-Infinity"'), F.regexp_replace(value, '"', "")).otherwise(value)
+    # The JSON generator writes non-finite numbers as quoted strings; the line tells them from titles with quotes.
+    number = value.isin('"NaN"', '"Infinity"', '"-Infinity"') & line.rlike(r'"title"\s*:\s*[-+]?(NaN|INF|Infinity)')
+    value = F.when(number, F.regexp_replace(value, '"', "")).otherwise(value)
     return (
         F.when(obj.isNull(), F.lit(None))
         .when(~F.map_contains_key(obj, "title"), F.lit(missing))

@@ -47,9 +47,9 @@ def strict_titles(feed: DataFrame, line: str = "line", keep: tuple[str, ...] = (
     """Title of every line that is exactly one strict JSON object (others dropped)."""
     obj = strict_object(F.col(line))
     return (
-        feed.select(*keep, obj.alias("_obj"))
+        feed.select(*keep, F.col(line).alias("_line"), obj.alias("_obj"))
         .filter(F.col("_obj").isNotNull())
-        .select(*keep, record_title(F.col("_obj")).alias("title"))
+        .select(*keep, record_title(F.col("_obj"), F.col("_line")).alias("title"))
     )
 
 

@@ -87,33 +87,11 @@ def drop_nan_features(rows: DataFrame) -> DataFrame:
     return rows.filter(~nan_feature(rows))
 
 
-def feature_stats(rows: DataFrame) -> tuple[int, list[float]]:
-    """Row count and sample standard deviation of each feature (0 where
-    undefined), from one aggregate pass, like fitting a scaler: only four
-    numbers reach the driver, and the scaling itself then runs as a plain
-    projection instead of re-evaluating the statistics in every later pass."""
-    stats = rows.agg(F.count(F.lit(1)).alias("_rows"), *[F.stddev_samp(n).alias(n) for n in FEATURE_NAMES]).first()
-    return int(stats["_rows"]), [float(stats[n]) if stats[n] is not None else 0.0 for n in FEATURE_NAMES]
-
-
 def feature_deviations(rows: DataFrame) -> list[float]:
-    """Sample standard deviation of each feature over all rows (see :func:`feature_stats`)."""
-    return feature_stats(rows)[1]
-
-
-# Feature rows per task for the iterative model fits: every iteration is one
-# Spark job over all tasks, so tasks should be few for small data and as
-# many as the data needs for large data.
-ROWS_PER_FIT_TASK = 500_000
-
-
-def size_for_fit(rows: DataFrame, count: int, rows_per_task: int = ROWS_PER_FIT_TASK) -> DataFrame:
-    """Repartition to about ``count / rows_per_task`` partitions when that is
-    fewer than the rows have now; a large input is left as it is."""
-    wanted = max(1, -(-count // rows_per_task))
-    if wanted < rows.rdd.getNumPartitions():
-        return rows.repartition(wanted)
-    return rows
+    """Sample standard deviation of each feature (0 where undefined), from one
+    aggregate pass; the scaling itself then runs as a plain projection."""
+    stats = rows.agg(*[F.stddev_samp(n).alias(n) for n in FEATURE_NAMES]).first()
+    return [float(stats[n]) if stats[n] is not None else 0.0 for n in FEATURE_NAMES]
 
 
 def scale_features(rows: DataFrame, deviations: Sequence[float], out: str = "scaled_features") -> DataFrame:

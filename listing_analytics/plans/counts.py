@@ -109,7 +109,7 @@ def merge_count_lines_job(
     # Two scans of the lines rather than a cached copy of all of them: parsing
     # is a cheap projection, and the quarantine holds only the bad lines.
     parsed = counting.parse_count_lines(count_lines(spark, tables))
-    counting.invalid_count_lines(parsed).write.mode("overwrite").parquet(quarantine)
+    files.replace_table(counting.invalid_count_lines(parsed), quarantine)
     merged = counting.merge_counts(parsed)
     files.write_sorted_lines(merged, "key", key_count_line(F.col("key"), F.col("count")), target)
     return read_key_count_lines(spark, target)

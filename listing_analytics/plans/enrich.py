@@ -12,6 +12,7 @@ from listing_analytics.operators import features, quality
 from listing_analytics.operators.sentiment import with_sentiment
 from listing_analytics.plans.catalog import cleaned_listings, listings
 from listing_analytics.plans.sql_text import CLEANED, strip, trust, words
+from listing_analytics.sources.files import replace_table
 from listing_analytics.sources.workspace import fresh_dir
 
 SUGGESTIONS_PER_WORD = 3
@@ -76,12 +77,9 @@ def nan_feature_rows(spark: SparkSession, tables: str) -> int:
 
 def scaled_rows(spark: SparkSession, tables: str, keep: tuple[str, ...] = ("parent_asin",)) -> DataFrame:
     """Feature rows (NaN rows left out) with ``scaled_features``: each feature
-    divided by its sample standard deviation over all feature rows. The rows
-    are spread over as many partitions as their count calls for, ready for
-    the iterative model fits."""
+    divided by its sample standard deviation over all feature rows."""
     rows = features.drop_nan_features(features.feature_rows(cleaned_listings(spark, tables), keep=keep))
-    count, deviations = features.feature_stats(rows)
-    return features.size_for_fit(features.scale_features(rows, deviations), count)
+    return features.scale_features(rows, features.feature_deviations(rows))
 
 
 def scaled_features(spark: SparkSession, tables: str) -> DataFrame:
@@ -159,7 +157,7 @@ def metadata_range_validation(spark: SparkSession, tables: str, quarantine: str
     """
     quarantine = quarantine or fresh_dir(spark, "range-quarantine")
     checked = quality.range_checks(listings(spark, tables))
-    checked.filter(~F.col("valid")).write.mode("overwrite").parquet(quarantine)
+    replace_table(checked.filter(~F.col("valid")), quarantine)
     return checked.select("parent_asin", *RANGE_FLAGS)
 
 
@@ -171,7 +169,7 @@ def validate_and_clean(spark: SparkSession, tables: str, quarantine: str | None
 
     quarantine = quarantine or fresh_dir(spark, "range-quarantine")
     checked = quality.range_checks(listings(spark, tables))
-    checked.filter(~F.col("valid")).write.mode("overwrite").parquet(quarantine)
+    replace_table(checked.filter(~F.col("valid")), quarantine)
     return cleaning.clean_listings(checked.filter(F.col("valid")).select(*LISTING_FIELDS))
 
 

@@ -23,6 +23,7 @@ from listing_analytics.operators.counting import words
 from listing_analytics.plans.catalog import cleaned_listings
 from listing_analytics.plans.enrich import bigram_vocabulary, scaled_rows
 from listing_analytics.sources.tables import read_table
+from listing_analytics.sources.workspace import fresh_dir
 
 CLUSTERS = 5
 SEED = 42
@@ -156,25 +157,35 @@ def cluster_centers(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(data, f"cluster int, {cols}")
 
 
-def train_and_score_listings(spark: SparkSession, tables: str) -> DataFrame:
-    """The modelling job on all cleaned listings.
+SCORES = {"prediction": "double", "predicted_index": "double", "cluster": "int"}
+
 
-    Derives trust, the synthetic conversion label and description length,
-    scales the features, fits the regression (on the synthetic label), the
-    category classifier and 5-means, and scores every feature row with all three.
-    The scaled rows are kept in memory for the three fits.
+def train_and_score(cleaned: DataFrame, storage: str) -> DataFrame:
+    """Fit the regression (on the synthetic label), the category classifier and
+    5-means, and score every cleaned listing with all three.
+
+    A listing with a NaN feature takes no part in the fits and gets null
+    scores. The feature rows are kept in the new folder ``storage``.
     """
-    rows = scaled_rows(spark, tables, keep=("parent_asin", "clean_title", "main_category", "average_rating"))
-    rows = features.with_label_index(rows, "main_category", "category_index")
+    keep = ("parent_asin", "clean_title", "main_category", "average_rating")
+    rows = features.with_label_index(features.feature_rows(cleaned, keep=keep), "main_category", "category_index")
     rows = rows.withColumn("conversion_rate", synthetic_conversion(F.col("average_rating"), F.col("parent_asin")))
-    rows = _vector(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    reg = fit_regression(rows, "conversion_rate")
-    clf = fit_classifier(rows)
-    km = fit_clusters(rows)
-    scored = km.transform(clf.transform(reg.transform(rows)))
-    return scored.select(
-        "parent_asin", "clean_title", "conversion_rate", "prediction", "category_index", "predicted_index", "cluster"
-    )
+    rows.write.parquet(storage)
+    rows = cleaned.sparkSession.read.parquet(storage)
+    usable = features.drop_nan_features(rows)
+    usable = _vector(features.scale_features(usable, features.feature_deviations(usable)))
+    models = fit_regression(usable, "conversion_rate"), fit_classifier(usable), fit_clusters(usable)
+    scored = usable
+    for model in models:
+        scored = model.transform(scored)
+    rest = rows.filter(features.nan_feature(rows)).withColumns({n: F.lit(None).cast(t) for n, t in SCORES.items()})
+    columns = ["parent_asin", "clean_title", "conversion_rate", "prediction", "category_index", "predicted_index", "cluster"]
+    return scored.select(columns).union(rest.select(columns))
+
+
+def train_and_score_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """The modelling job on all cleaned listings."""
+    return train_and_score(cleaned_listings(spark, tables), fresh_dir(spark, "feature-rows"))
 
 
 def embedding_sentences(cleaned: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import contextmanager
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,27 +16,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _norm(path: str) -> str:
-    """A comparable form of a path: local ``file:`` URIs become plain paths."""
-    p = path.rstrip("/")
-    if p.startswith("file:"):
-        p = "/" + urlparse(p).path.lstrip("/")
-    return p
-
-
-def input_paths(df: DataFrame) -> list[str]:
-    """Files the plan reads, as reported by Spark."""
-    return [_norm(p) for p in df.inputFiles()]
+def qualified(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """Scheme, authority and plain path that Spark resolves ``path`` to."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath().rstrip("/")
 
 
 def refuse_own_input(df: DataFrame, target: str) -> None:
     """Fail when ``target`` is, or holds, a file the plan reads."""
-    t = _norm(target)
-    for p in input_paths(df):
-        if p == t or p.startswith(t + "/"):
+    scheme, authority, folder = qualified(df.sparkSession, target)
+    for file in map(urlparse, df.inputFiles()):
+        same_store = (file.scheme, file.netloc) == (scheme, authority)
+        if same_store and f"{unquote(file.path)}/".startswith(f"{folder}/"):
             raise ValueError(f"refusing to overwrite {target}: it is an input of this job")
 
 
+def replace_table(df: DataFrame, target: str) -> None:
+    """Replace the Parquet table ``target``, unless the rows come from it."""
+    refuse_own_input(df, target)
+    df.write.mode("overwrite").parquet(target)
+
+
 def write_json_overwrite(df: DataFrame, target: str, compression: str | None = None) -> None:
     """Replace ``target`` with the rows as JSON Lines; null fields are omitted."""
     refuse_own_input(df, target)
