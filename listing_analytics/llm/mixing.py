@@ -27,8 +27,9 @@ def token_count(text: Column) -> Column:
 
 
 def domain_of(tokens: Column) -> Column:
-    """Kind of text by its length: note, article or book."""
-    return F.when(tokens < 100, "note").when(tokens < 2000, "article").otherwise("book")
+    """Kind of text by its length: note, article or book; ``tokens`` is evaluated once."""
+    kind = lambda n: F.when(n < 100, "note").when(n < 2000, "article").otherwise("book")
+    return F.get(F.transform(F.array(tokens), kind), 0)
 
 
 def share_out(nodes: DataFrame, parent: str) -> DataFrame:
@@ -128,10 +129,13 @@ def mix_sources(
         *[F.col(k).alias(f"{k}_leaf") for k in inner], F.col("whole").alias("_whole"), F.col("cut").alias("_cut")
     )
     plan = broadcast_if_small(stored(plan, "mix-plan"))
-    same = [c.eqNullSafe(F.col(f"{k}_leaf")) for k, c in inner.items()]
-    last = F.when(order_value(id_col, F.col("_whole"), seed) <= F.col("_cut"), F.col("_whole")).otherwise(F.col("_whole") - 1)
-    used = rows.join(plan, same).withColumn("_last", last).filter("_last >= 0")
-    return used.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_last")))).select(*rows.columns, "epoch")
+    # Levels become columns before the join, which would evaluate an expression several times a row.
+    keyed = rows.select(F.struct("*").alias("_row"), *[c.alias(k) for k, c in inner.items()])
+    same = [F.col(k).eqNullSafe(F.col(f"{k}_leaf")) for k in inner]
+    in_last = order_value(f"_row.{id_col}", F.col("_whole"), seed) <= F.col("_cut")
+    last = F.when(in_last, F.col("_whole")).otherwise(F.col("_whole") - 1)
+    used = keyed.join(plan, same).withColumn("_last", last).filter("_last >= 0")
+    return used.select("_row.*", F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("epoch"))
 
 
 def document_levels(text: Column) -> dict[str, Column]:
