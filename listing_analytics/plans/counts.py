@@ -64,13 +64,15 @@ def word_count_job(spark: SparkSession, tables: str, target: str | None = None)
     """The word-count job: write one quoted pair line per word to ``target`` and
     the grand total to ``target + '_total'``; both refuse an existing folder.
 
-    The counts are computed once and kept for both writes; returns them.
+    The counts are computed once, into a table in the shared folder that both
+    writes read; returns that table.
     """
     target = target or fresh_dir(spark, "word-counts")
-    counts = word_frequency(spark, tables)
-    with files.persisted(counts) as kept:
-        write_word_counts(kept, target)
-        write_word_total(kept, target)
+    table = fresh_dir(spark, "word-count-table")
+    word_frequency(spark, tables).write.parquet(table)
+    counts = spark.read.parquet(table)
+    write_word_counts(counts, target)
+    write_word_total(counts, target)
     return counts
 
 

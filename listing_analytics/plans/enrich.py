@@ -96,15 +96,15 @@ def category_index(spark: SparkSession, tables: str) -> DataFrame:
 def bigram_vocabulary(cleaned) -> DataFrame:
     """(bigram, count, listings) over the title bigrams of cleaned listings.
 
-    Each row contributes its distinct bigrams once, with the number of times the
-    bigram occurs in it, so both figures come out of a single aggregate.
+    A row's bigrams are sorted, so that each one's first occurrence in the row
+    is told by its neighbour and both figures come out of a single aggregate.
     """
-    grams = features.with_title_bigrams(features.with_title_tokens(cleaned)).select("title_bigrams")
-    per_row = grams.select(
-        F.col("title_bigrams").alias("_all"), F.explode(F.array_distinct("title_bigrams")).alias("bigram")
-    ).select("bigram", F.size(F.filter("_all", lambda g: g == F.col("bigram"))).alias("_n"))
-    return per_row.groupBy("bigram").agg(
-        F.sum("_n").cast("bigint").alias("count"), F.count(F.lit(1)).alias("listings")
+    grams = features.with_title_bigrams(features.with_title_tokens(cleaned))
+    grams = grams.select(F.array_sort("title_bigrams").alias("_sorted"))
+    new = lambda gram, i: (~F.get("_sorted", i - 1).eqNullSafe(gram)).cast("int")
+    marked = F.transform("_sorted", lambda gram, i: F.struct(gram.alias("bigram"), new(gram, i).alias("_new")))
+    return grams.select(F.inline(marked)).groupBy("bigram").agg(
+        F.count(F.lit(1)).alias("count"), F.sum("_new").alias("listings")
     )
 
 

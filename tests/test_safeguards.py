@@ -55,3 +55,12 @@ def test_every_listing_is_scored_or_kept_without_scores(spark, tmp_path):
     rest = [r for r in scored if r.prediction is not None]
     assert all(r.predicted_index == r.category_index for r in rest)
     assert not {r.cluster for r in rest if r.category_index} & {r.cluster for r in rest if not r.category_index}
+
+
+def test_kept_rows_are_released_after_the_block(spark):
+    from listing_analytics.sources.files import persisted
+
+    rows = spark.range(5)
+    with persisted(rows) as kept:
+        assert kept.count() == 5 and kept.storageLevel.useMemory
+    assert not rows.storageLevel.useMemory
