@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics.llm.components import components
@@ -46,16 +46,23 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int(np.packbits(votes * 2 > n, bitorder="little").view("<u8")[0])
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of a text, empty for a null."""
+    return F.coalesce(F.unhex(F.sha2(text.cast("binary"), 256)), F.lit(b""))
+
+
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
-    """``id_col`` and ``fp`` (the fingerprint as a signed 64-bit integer) of every row."""
+    """``id``, ``digest`` (of the text) and ``fp`` (the fingerprint as a signed 64-bit integer) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text.as_py() or b"", shingle) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.array(found, np.uint64).view(np.int64))], ["id", "fp"])
+            found = [fingerprint(text.as_py() or b"", shingle) for text in batch.column(2)]
+            fps = pa.array(np.array(found, np.uint64).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), fps], ["id", "digest", "fp"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary"))
-    return rows.mapInArrow(run, "id long, fp long").withColumnRenamed("id", id_col)
+    text = F.col(text_col)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_digest(text).alias("digest"), text.cast("binary"))
+    return rows.mapInArrow(run, "id long, digest binary, fp long")
 
 
 def _distance(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -178,6 +185,13 @@ def near_links(prints: DataFrame, bits: int, shard_rows: int = 16384) -> DataFra
     return dealt.groupBy("shard").applyInArrow(link, "a long, b long")
 
 
+def linked_prints(rows: DataFrame, bits: int) -> DataFrame:
+    """``fp``, ``first`` (its smallest id) and ``root`` (the smallest fingerprint reachable over links) of the distinct fingerprints."""
+    prints = stored(rows.groupBy("fp").agg(F.min("id").alias("first")), "distinct-fingerprints")
+    roots = components(near_links(prints, bits)).withColumnRenamed("node", "fp")
+    return prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle: int = 3, bits: int = 3) -> DataFrame:
     """``id_col``, ``fingerprint`` (hex) and ``component_id`` of every row.
 
@@ -188,26 +202,30 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle: int =
     kept as it is and never names a component that has other ids.
     """
     rows = stored(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    prints = stored(rows.groupBy("fp").agg(F.min(id_col).alias("first")), "distinct-fingerprints")
-    roots = components(near_links(prints, bits)).withColumnRenamed("node", "fp")
-    prints = prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    prints = linked_prints(rows, bits)
     lowest = prints.groupBy("root").agg(F.min("first").alias("component_id"))
     named = prints.join(lowest, "root").select("fp", "component_id")
-    return rows.join(named, "fp").select(id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return rows.join(named, "fp").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_first(docs: DataFrame, id_col: str, text_col: str, shingle: int = 3, bits: int = 3) -> DataFrame:
-    """One row of each group of near duplicates, the one with the smallest id, unchanged.
+    """One row of each group of near duplicates, unchanged: the one with the smallest id.
 
-    Of rows that repeat an id, one is kept at most; a null id is never kept
-    beside other ids of its group.
+    A null id comes after all others, and rows of a group that share the
+    smallest id are told apart by the digest of their text. Rows of different
+    groups are all kept, also if they have the same id or none.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle, bits)
-    first = groups.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy(F.col(id_col).alias("_first")).count()
+    rows = stored(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
+    texts = rows.groupBy("fp", "id", "digest").agg(F.count("*").alias("copies"))
+    lead = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "digest", "copies")).alias("lead")
+    leads = texts.groupBy("fp").agg(lead).join(linked_prints(rows, bits).select("fp", "root"), "fp")
+    first = leads.groupBy("root").agg(F.min("lead").alias("lead"))
+    first = first.select(F.col("lead.id").alias("_id"), F.col("lead.digest").alias("_digest"), F.col("lead.copies").alias("_copies"))
     first = broadcast_if_small(stored(first, "first-of-group"))
-    kept = docs.join(first, F.col(id_col).cast("long").eqNullSafe(F.col("_first")))
-    repeated = kept.filter(F.col("count") > 1).select(docs["*"]).dropDuplicates([id_col])
-    return kept.filter(F.col("count") == 1).select(docs["*"]).union(repeated)
+    same = docs[id_col].cast("long").eqNullSafe(F.col("_id")) & (text_digest(docs[text_col]) == F.col("_digest"))
+    kept = docs.join(first, same)
+    repeated = kept.filter("_copies > 1").dropDuplicates(["_id", "_digest"])
+    return kept.filter("_copies = 1").select(docs["*"]).union(repeated.select(docs["*"]))
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -68,6 +68,17 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert sorted(kept) == sorted({c for _, c in found.values()})
 
 
+def test_one_row_of_each_group_is_kept_whatever_the_ids(spark):
+    rng = random.Random(11)
+    a, b, c, d, e, f = (words(rng, 80) for _ in range(6))
+    copy = lambda text: text.upper()  # Case does not change a fingerprint.
+    rows = [(None, a), (None, b), (None, b), (None, copy(b)), (7, c), (7, d), (8, copy(d)), (7, copy(c)), (9, e), (3, copy(e)), (9, f), (None, copy(f)), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, (r.text or "").lower()) for r in simhash_dedup.keep_first(docs, "doc_id", "text").collect()]
+    expected = [(None, a), (None, b), (7, c), (7, d), (3, e), (9, f), (None, "")]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
+
+
 def test_shards_of_a_tree_find_all_links():
     rng = np.random.default_rng(0)
     centres = rng.integers(0, 1 << 63, 300, np.uint64)
