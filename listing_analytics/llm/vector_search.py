@@ -73,11 +73,14 @@ def nearest(rows: DataFrame, queries: Column, id_col: str, vector_col: str, coun
     them. The score is the inner product in double precision; ties go to the
     smaller id. Rows without an id, with an unusable vector or with a vector
     of another length than most take no part. Rows sharing a query's id count
-    as the query itself. A vector that occurs very often is indexed with its
-    smallest ids only, as no others can be among the nearest.
+    as the query itself. Repeated rows count once, and an id with several
+    vectors is listed once, with its best score. A vector shared by very many
+    ids is indexed with the smallest of them only, as no others can be among
+    the nearest.
     """
     named = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), queries.alias("asks"))
-    valid = stored(named.filter(F.col("id").isNotNull() & usable(F.col("vector"))), "vectors")
+    named = named.filter(F.col("id").isNotNull() & usable(F.col("vector")))
+    valid = stored(named.groupBy("id", "vector").agg(F.max("asks").alias("asks")), "vectors")
     length = valid.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     valid = valid.filter(F.size("vector") == (length.n if length else 0))
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
@@ -98,7 +101,9 @@ def nearest(rows: DataFrame, queries: Column, id_col: str, vector_col: str, coun
                 near = part.candidates(order)
                 near = near[members[near] != query]
                 scores = (part.vectors[near] * vector).sum(axis=1)
-                best = np.lexsort((members[near], -scores))[:count]
+                order = np.lexsort((members[near], -scores))
+                _, first = np.unique(members[near][order], return_index=True)
+                best = order[np.sort(first)[:count]]
                 found["query_id"].append(np.full(len(best), query))
                 found["vec_id"].append(members[near][best])
                 found["score"].append(scores[best])
@@ -111,7 +116,8 @@ def nearest(rows: DataFrame, queries: Column, id_col: str, vector_col: str, coun
     askers = asked.select("id", "vector", F.lit(True).alias("query"), every(index_blocks).alias("i"), block(query_blocks).alias("q"))
     found = members.union(askers).groupBy("i", "q").applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.distinct().withColumn("rank", rank).filter(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return found.withColumn("rank", rank).filter(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:

@@ -55,3 +55,17 @@ def test_search_finds_the_nearest_vectors(spark):
         hits += len(set(best) & set(got))
     assert hits / 400 >= 0.9
     assert vector_search.nearest(table.limit(0), F.col("vec_id") % 100 == 0, "vec_id", "embedding").count() == 0
+
+
+def test_repeated_rows_take_no_places_among_the_nearest(spark):
+    vectors = np.random.default_rng(4).normal(size=(200, 8))
+    vectors[150:160] = vectors[0]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    other = (3, (vectors[0] * 2).tolist())
+    table = spark.createDataFrame(rows * 2 + [rows[0]] * 60 + [other], "vec_id long, embedding array<double>")
+    found = vector_search.nearest(table, F.col("vec_id").isin(1, 155), "vec_id", "embedding").collect()
+    for query in (1, 155):
+        scores = (vectors * vectors[query]).sum(axis=1)
+        scores[3] = max(scores[3], 2 * scores[0])
+        best = [i for i in np.lexsort((np.arange(200), -scores.round(9))) if i != query][:20]
+        assert [r.vec_id for r in sorted((r for r in found if r.query_id == query), key=lambda r: r["rank"])] == best
