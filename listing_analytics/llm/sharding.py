@@ -58,13 +58,15 @@ def permuted(x: Column, n: Column, seed: int = 0) -> Column:
 def number_rows(df: DataFrame, key: str, ties: Column | None = None, buckets: int = 4096) -> DataFrame:
     """Add ``row_number`` (0 to n-1, without gaps) and ``row_count`` (n).
 
-    Rows are hashed on ``key`` into a fixed number of buckets and numbered
-    within their bucket, which starts where the buckets before it end. The
-    numbers depend on the keys only, not on files, partitions or retries.
-    Rows with equal keys are numbered by ``ties``; those equal in both are
-    interchangeable. Only the per-bucket counts are broadcast.
+    Rows are hashed on ``key`` and ``ties`` into a fixed number of buckets and
+    numbered within their bucket, which starts where the buckets before it
+    end. So rows that share a key, or have none, are spread if their ties
+    differ. The numbers depend on these columns only, not on files, partitions
+    or retries; rows equal in both are interchangeable. Only the per-bucket
+    counts are broadcast.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("_bucket")
+    order = [F.col(key)] + ([ties] if ties is not None else [])
+    bucket = F.pmod(F.xxhash64(*order), F.lit(buckets)).alias("_bucket")
     upto = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = df.groupBy(bucket).agg(F.count("*").alias("_n")).select(
@@ -72,7 +74,6 @@ def number_rows(df: DataFrame, key: str, ties: Column | None = None, buckets: in
         F.coalesce(F.sum("_n").over(upto), F.lit(0)).alias("_start"),
         F.sum("_n").over(whole).alias("row_count"),
     )
-    order = [F.col(key)] + ([ties] if ties is not None else [])
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     return (
         df.withColumn("_bucket", bucket)

@@ -122,6 +122,14 @@ def test_shards_are_even_and_reproducible(spark, docs):
     assert sharding.shard_rows(docs.limit(0), 4, "doc_id").count() == 0
 
 
+def test_rows_without_a_key_are_spread_over_the_buckets(spark):
+    rows = spark.range(600).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("doc_id"), F.col("id").alias("tie"))
+    numbered = sharding.number_rows(rows, "doc_id", F.col("tie")).collect()
+    assert sorted(r.row_number for r in numbered) == list(range(600))
+    unnamed = [r.row_number for r in numbered if r.doc_id is None]
+    assert max(unnamed) - min(unnamed) >= 2 * len(unnamed) * 0.9
+
+
 def test_mix_meets_weights_and_hands_on_shortages(spark):
     rows = [(i, s, "x" if i % 2 else None) for i, s in enumerate(["a"] * 600 + ["b"] * 300 + ["c"] * 10)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, part string")
