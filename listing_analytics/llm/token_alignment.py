@@ -77,13 +77,11 @@ class TokenizerPair:
         self.a_starts = [f"{n}|" for n in self.a_names]
 
     def encode(self, text: str) -> tuple[list[int], list[int]] | None:
-        """Ids of a space and the text by both tokenizers, or null if the tokens of either do not spell it."""
-        spaced = " " + text
-        a, b = self.a.encode_ordinary(spaced), self.b.encode(text)
-        wanted = spaced.encode()
-        if b"".join([self.a_bytes[i] for i in a]) != wanted or b"".join([self.b_bytes[i] for i in b]) != wanted:
+        """Ids of a space and the text by both tokenizers, or null if the pieces do not spell it; byte-level tokens always do."""
+        spaced, b = " " + text, self.b.encode(text)
+        if b"".join(map(self.b_bytes.__getitem__, b)) != spaced.encode():
             return None
-        return a, b
+        return self.a.encode_ordinary(spaced), b
 
 
 @cache
@@ -94,7 +92,7 @@ def tokenizer_pair(byte_level: str, pieces: bytes) -> TokenizerPair:
 
 def equal_stretch(a: list[int], b: list[int], i: int, j: int) -> int:
     """For how many entries ``a`` from ``i`` on equals ``b`` from ``j`` on: doubling steps forward, then halving ones."""
-    start, step = i, 1
+    start, step = i, 4
     while i < len(a) and a[i : i + step] == b[j : j + step]:
         i, j, step = i + step, j + step, 2 * step
     while step > 1:
@@ -136,17 +134,19 @@ def align(a: list[int], b: list[int], pair: TokenizerPair) -> tuple[list[str], n
     A link joins two tokens whose bytes overlap: one for every offset at which a token of either kind ends.
     """
     a_ids, b_ids = np.array(a), np.array(b)
-    a_ends, b_ends = np.cumsum(pair.a_sizes[a_ids]), np.cumsum(pair.b_sizes[b_ids])
+    a_ends, b_ends = pair.a_sizes[a_ids].cumsum(), pair.b_sizes[b_ids].cumsum()
+    a_starts, b_names = list(map(pair.a_starts.__getitem__, a)), list(map(pair.b_names.__getitem__, b))
     groups, i, j = [], 0, 0
     for a_next, b_next, single in common_ends(a_ends.tolist(), b_ends.tolist()):
         if single:
-            groups += map(add, [pair.a_starts[x] for x in a[i:a_next]], [pair.b_names[x] for x in b[j:b_next]])
+            groups += map(add, a_starts[i:a_next], b_names[j:b_next])
         else:
-            left, right = [pair.a_names[x] for x in a[i:a_next]], [pair.b_names[x] for x in b[j:b_next]]
-            groups.append(f"{','.join(left)}|{','.join(right)}")
+            groups.append(f"{''.join(a_starts[i:a_next])[:-1].replace('|', ',')}|{','.join(b_names[j:b_next])}")
         i, j = a_next, b_next
-    ends = np.union1d(a_ends, b_ends)
-    return groups, (a_ids[np.searchsorted(a_ends, ends)] << 32) + b_ids[np.searchsorted(b_ends, ends)]
+    ends = np.concatenate([a_ends, b_ends])
+    ends.sort(kind="stable")
+    ends = ends[np.append(True, ends[1:] != ends[:-1])]
+    return groups, (a_ids[a_ends.searchsorted(ends)] << 32) + b_ids[b_ends.searchsorted(ends)]
 
 
 def pieces(text: str) -> Iterator[str]:
