@@ -21,6 +21,7 @@ from listing_analytics.functions.scores import (
     trust_score,
 )
 from listing_analytics.functions.text import ngrams, tokenize_lower
+from listing_analytics.sources.workspace import broadcast_if_small, stored
 
 FEATURE_NAMES = ("trust_score", "price", "description_length")
 
@@ -118,9 +119,8 @@ def label_numbers(cleaned: DataFrame, label: str = "main_category") -> DataFrame
 def with_label_index(cleaned: DataFrame, label: str = "main_category", out: str = "category_index") -> DataFrame:
     """Append the label's frequency index as ``out``.
 
-    The per-label table is a few rows per distinct label; adaptive execution
-    broadcasts it once its measured size is under the broadcast threshold and
-    keeps a shuffle join otherwise.
+    The per-label table is written once and broadcast if it is small, as it
+    nearly always is, so the listings themselves are not shuffled.
     """
-    numbers = label_numbers(cleaned, label).withColumnRenamed(f"{label}_index", out)
-    return cleaned.join(numbers, on=label, how="left")
+    numbers = stored(label_numbers(cleaned, label).withColumnRenamed(f"{label}_index", out), "label-numbers")
+    return cleaned.join(broadcast_if_small(numbers), on=label, how="left")

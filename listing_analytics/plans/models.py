@@ -9,8 +9,6 @@ model parameters of fixed size reach the driver.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -18,14 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.scores import synthetic_conversion
-from listing_analytics.operators import features
+from listing_analytics.operators import features, listing_models
 from listing_analytics.operators.counting import words
 from listing_analytics.plans.catalog import cleaned_listings
 from listing_analytics.plans.enrich import bigram_vocabulary, scaled_rows
 from listing_analytics.sources.tables import read_table
-from listing_analytics.sources.workspace import fresh_dir
+from listing_analytics.sources.workspace import fresh_dir, stored
 
-CLUSTERS = 5
 SEED = 42
 BIN_WIDTH = 0.05
 EMBEDDING_SIZE = 32
@@ -101,91 +98,51 @@ def actual_vs_predicted(spark: SparkSession, tables: str) -> DataFrame:
     return density_grid(conversion_regression(spark, tables))
 
 
-def classifier_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Scaled feature rows with the category's frequency index as label."""
-    rows = scaled_rows(spark, tables, keep=("parent_asin", "main_category"))
-    return features.with_label_index(rows, "main_category", "category_index")
-
-
-def fit_classifier(rows: DataFrame):
-    """Multinomial logistic regression of the category index, unregularised."""
-    lr = LogisticRegression(
-        featuresCol="_x", labelCol="category_index", predictionCol="predicted_index",
-        probabilityCol="_p", rawPredictionCol="_raw", family="multinomial", regParam=0.0, maxIter=100,
-    )
-    return lr.fit(rows)
-
-
 def category_classifier(spark: SparkSession, tables: str) -> DataFrame:
-    """True and predicted category of every training listing."""
-    rows = _vector(classifier_rows(spark, tables))
-    scored = fit_classifier(rows).transform(rows)
-    names = features.label_numbers(rows.select("main_category")).select(
-        F.col("main_category").alias("predicted_category"), F.col("main_category_index").alias("predicted_index")
-    )
-    return scored.select("parent_asin", "main_category", "category_index", "predicted_index").join(
-        names, on="predicted_index", how="left"
-    )
+    """True and predicted category of every listing; a listing with a NaN feature has no prediction."""
+    rows = stored(features.feature_rows(cleaned_listings(spark, tables), keep=("parent_asin", "main_category")), "feature-rows")
+    scored = listing_models.apply(listing_models.fit(rows, models=["category"]), rows)
+    return scored.select("parent_asin", "main_category", "category_index", "predicted_index", "predicted_category")
 
 
 def classifier_accuracy(spark: SparkSession, tables: str) -> DataFrame:
-    """Share of training rows whose predicted category index is the true one."""
-    scored = category_classifier(spark, tables)
-    return scored.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg((F.col("predicted_index") == F.col("category_index")).cast("double")).alias("accuracy"),
-    )
-
-
-def fit_clusters(rows: DataFrame, k: int = CLUSTERS, seed: int = SEED):
-    """k-means (k-means|| start) on the scaled features."""
-    return KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed).fit(rows)
+    """Share of training rows whose predicted category is the true one."""
+    return listing_models.accuracy(category_classifier(spark, tables))
 
 
 def product_clusters(spark: SparkSession, tables: str) -> DataFrame:
-    """Cluster of every listing by its scaled features."""
-    rows = _vector(scaled_rows(spark, tables))
-    return fit_clusters(rows).transform(rows).select("parent_asin", "scaled_features", "cluster")
+    """Cluster of every listing by its scaled features; a listing with a NaN feature has none."""
+    rows = stored(features.feature_rows(cleaned_listings(spark, tables)), "feature-rows")
+    scaled = features.scale_features(rows, features.feature_deviations(features.drop_nan_features(rows)))
+    scored = listing_models.apply(listing_models.fit(rows, models=["cluster"]), scaled)
+    return scored.select("parent_asin", "scaled_features", "cluster")
 
 
 def cluster_centers(spark: SparkSession, tables: str) -> DataFrame:
     """The cluster centres in scaled units, one row per cluster."""
-    rows = _vector(scaled_rows(spark, tables))
-    centers = fit_clusters(rows).clusterCenters()
-    data = [(i, *[float(v) for v in c]) for i, c in enumerate(centers)]
-    cols = ", ".join(f"{n} double" for n in features.FEATURE_NAMES)
-    return spark.createDataFrame(data, f"cluster int, {cols}")
-
+    rows = stored(features.feature_rows(cleaned_listings(spark, tables)), "feature-rows")
+    return listing_models.centers(listing_models.fit(rows, models=["cluster"]))
 
-SCORES = {"prediction": "double", "predicted_index": "double", "cluster": "int"}
 
-
-def train_and_score(cleaned: DataFrame, storage: str) -> DataFrame:
+def train_and_score(cleaned: DataFrame, folder: str) -> DataFrame:
     """Fit the regression (on the synthetic label), the category classifier and
-    5-means, and score every cleaned listing with all three.
+    5-means, keep them with their reports in ``folder``, and score every cleaned listing with all three.
 
-    A listing with a NaN feature takes no part in the fits and gets null
-    scores. The feature rows are kept in the new folder ``storage``.
+    A listing with a NaN feature takes no part in the fits and gets null scores.
     """
     keep = ("parent_asin", "clean_title", "main_category", "average_rating")
-    rows = features.with_label_index(features.feature_rows(cleaned, keep=keep), "main_category", "category_index")
-    rows = rows.withColumn("conversion_rate", synthetic_conversion(F.col("average_rating"), F.col("parent_asin")))
-    rows.write.parquet(storage)
-    rows = cleaned.sparkSession.read.parquet(storage)
-    usable = features.drop_nan_features(rows)
-    usable = _vector(features.scale_features(usable, features.feature_deviations(usable)))
-    models = fit_regression(usable, "conversion_rate"), fit_classifier(usable), fit_clusters(usable)
-    scored = usable
-    for model in models:
-        scored = model.transform(scored)
-    rest = rows.filter(features.nan_feature(rows)).withColumns({n: F.lit(None).cast(t) for n, t in SCORES.items()})
-    columns = ["parent_asin", "clean_title", "conversion_rate", "prediction", "category_index", "predicted_index", "cluster"]
-    return scored.select(columns).union(rest.select(columns))
-
-
-def train_and_score_listings(spark: SparkSession, tables: str) -> DataFrame:
-    """The modelling job on all cleaned listings."""
-    return train_and_score(cleaned_listings(spark, tables), fresh_dir(spark, "feature-rows"))
+    rows = features.feature_rows(cleaned, keep=keep)
+    rows = stored(rows.withColumn("conversion_rate", synthetic_conversion(F.col("average_rating"), F.col("parent_asin"))), "feature-rows")
+    fitted = listing_models.fit(rows, rows.withColumn("label", F.col("conversion_rate")))
+    listing_models.keep(fitted, rows, folder)
+    return listing_models.apply(fitted, rows).select(
+        "parent_asin", "clean_title", "conversion_rate", "prediction", "category_index", "predicted_index", "cluster"
+    )
+
+
+def train_and_score_listings(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """The modelling job on all cleaned listings; the fitted models and their reports stay in ``folder``."""
+    return train_and_score(cleaned_listings(spark, tables), folder or fresh_dir(spark, "listing-models"))
 
 
 def embedding_sentences(cleaned: DataFrame) -> DataFrame:

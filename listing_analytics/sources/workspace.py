@@ -1,4 +1,4 @@
-"""Shared output folders for jobs that write results.
+"""Shared folders for tables that jobs write on the way and as results.
 
 Jobs write under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), so every executor and a restarted driver see the
@@ -11,24 +11,60 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder for intermediate and output tables."""
-    base = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if base:
-        return base.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
-    base = tempfile.mkdtemp(prefix="listing-analytics-")
-    spark.conf.set(CHECKPOINT_KEY, base)
-    spark.sparkContext.setCheckpointDir(base)
-    return base
+    context = spark.sparkContext
+    base = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
+    if not base:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="listing-analytics-"))
+        base = context.getCheckpointDir()
+    return base.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder path under the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table in the shared folder and read it back.
+
+    Later steps start from the written files, so a lost executor costs no
+    earlier work and several readers do not compute the rows again.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Versions:
+    """A table that a loop writes anew in every pass; only its newest version stays on disk."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.folder, self.number = spark, fresh_dir(spark, name), 0
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Write ``df``, which may read the version before, delete that version and return the new one."""
+        path = f"{self.folder}/{self.number + 1}"
+        df.write.parquet(path)
+        if self.number:
+            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self.number}")
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        self.number += 1
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A stored table of short rows, marked for broadcast only if it has at most ``rows`` rows.
+
+    A larger one is returned as it is, for a shuffle join.
+    """
+    return F.broadcast(table) if table.count() <= rows else table
