@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.tables import broadcast_if_small, stored
+from listing_analytics.sources.workspace import broadcast_if_small, stored
 from listing_analytics.sources.tables import read_table
 
 #: Weight of a node among its siblings, by path; a node not named has weight 1.
@@ -65,11 +65,11 @@ def budgets(leaves: DataFrame, levels: list[str], weights: dict[str, float], sha
 
 
 def plan_mix(
-    docs: DataFrame, id_col: str, levels: list[str], weights: dict[str, float], share: float, epochs: int, seed: int
+    docs: DataFrame, levels: list[str], weights: dict[str, float], share: float, epochs: int, seed: int
 ) -> DataFrame:
     """For each leaf, the number of ``whole`` epochs and the highest ``cut`` order value taken from the next.
 
-    ``docs`` needs ``id_col``, the level columns and ``tokens``. The cut is
+    ``docs`` needs ``_key``, the level columns and ``tokens``. The cut is
     found from token sums over BUCKETS ranges of the order value and then
     inside one range only, so no task sorts a whole leaf.
     """
@@ -79,7 +79,7 @@ def plan_mix(
     given = stored(given.withColumn("_left", F.col("given") - F.col("whole") * F.col("tokens")), "leaf-budgets")
     same = [F.col(f"d.{c}").eqNullSafe(F.col(f"g.{c}")) for c in levels]
     rows = docs.alias("d").join(broadcast_if_small(given).alias("g"), same)
-    rows = rows.select(*[F.col(f"g.{c}") for c in levels], "d.tokens", "_left", order_value(id_col, F.col("whole"), seed).alias("_order"))
+    rows = rows.select(*[F.col(f"g.{c}") for c in levels], "d.tokens", "_left", order_value("_key", F.col("whole"), seed).alias("_order"))
     rows = rows.withColumn("_bucket", F.shiftright("_order", 63 - BUCKETS.bit_length() + 1))
     sums = rows.groupBy(*levels, "_left", "_bucket").agg(F.sum("tokens").alias("_sum"))
     upto = Window.partitionBy(*levels).orderBy("_bucket")
@@ -98,14 +98,14 @@ def plan_mix(
     return planned.select(*[F.col(f"g.{c}") for c in levels], "given", "whole", F.coalesce("cut", F.lit(-1)).alias("cut"))
 
 
-def order_value(id_col: str, epoch: Column, seed: int) -> Column:
-    """A row's place in an epoch: 63 bits drawn from its id, the epoch and the seed."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, F.col(id_col)), 1)
+def order_value(key: str, epoch: Column, seed: int) -> Column:
+    """A row's place in an epoch: 63 bits drawn from its key, the epoch and the seed."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, F.col(key)), 1)
 
 
 def mix_sources(
     docs: DataFrame,
-    id_col: str,
+    key: Column,
     levels: dict[str, Column],
     tokens: Column,
     weights: dict[str, float],
@@ -120,19 +120,19 @@ def mix_sources(
     times. A leaf never gets more tokens than its budget and falls short by
     less than one document. Nulls form a branch of their own. Rows without
     tokens come along with every whole epoch, and leaves of only such rows are
-    left out. Rows with equal ids in a leaf are taken together.
+    left out. ``key`` tells rows apart; those with equal keys in a leaf are taken together.
     """
     inner = {f"_{k}": v for k, v in levels.items()}
     rows = docs.drop("epoch")
-    thin = stored(rows.select(F.col(id_col), *[c.alias(k) for k, c in inner.items()], tokens.alias("tokens")), "mix-tokens")
-    plan = plan_mix(thin, id_col, list(inner), weights, share, epochs, seed).select(
+    thin = stored(rows.select(key.alias("_key"), *[c.alias(k) for k, c in inner.items()], tokens.alias("tokens")), "mix-tokens")
+    plan = plan_mix(thin, list(inner), weights, share, epochs, seed).select(
         *[F.col(k).alias(f"{k}_leaf") for k in inner], F.col("whole").alias("_whole"), F.col("cut").alias("_cut")
     )
     plan = broadcast_if_small(stored(plan, "mix-plan"))
     # Levels become columns before the join, which would evaluate an expression several times a row.
-    keyed = rows.select(F.struct("*").alias("_row"), *[c.alias(k) for k, c in inner.items()])
+    keyed = rows.select(F.struct("*").alias("_row"), key.alias("_key"), *[c.alias(k) for k, c in inner.items()])
     same = [F.col(k).eqNullSafe(F.col(f"{k}_leaf")) for k in inner]
-    in_last = order_value(f"_row.{id_col}", F.col("_whole"), seed) <= F.col("_cut")
+    in_last = order_value("_key", F.col("_whole"), seed) <= F.col("_cut")
     last = F.when(in_last, F.col("_whole")).otherwise(F.col("_whole") - 1)
     used = keyed.join(plan, same).withColumn("_last", last).filter("_last >= 0")
     return used.select("_row.*", F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("epoch"))
@@ -145,13 +145,13 @@ def document_levels(text: Column) -> dict[str, Column]:
 
 def mix_documents(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, lang, source and more) mixed to WEIGHTS within as many tokens as they hold."""
-    return mix_sources(docs, "doc_id", document_levels(F.col("text")), token_count(F.col("text")), WEIGHTS)
+    return mix_sources(docs, F.xxhash64("doc_id", "text"), document_levels(F.col("text")), token_count(F.col("text")), WEIGHTS)
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Documents mixed to the weights of their kind, language and source, within as many tokens as there are."""
     docs = read_table(spark, tables, "documents")
-    docs = docs.select("doc_id", "lang", "source", token_count(F.col("text")).alias("tokens"))
+    docs = docs.select("doc_id", "lang", "source", token_count(F.col("text")).alias("tokens"), F.xxhash64("doc_id", "text").alias("_text_key"))
     docs = docs.withColumn("domain", domain_of(F.col("tokens")))
     levels = {c: F.col(c) for c in ("domain", "lang", "source")}
-    return mix_sources(docs, "doc_id", levels, F.col("tokens"), WEIGHTS)
+    return mix_sources(docs, F.col("_text_key"), levels, F.col("tokens"), WEIGHTS).drop("_text_key")

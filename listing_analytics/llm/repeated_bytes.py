@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics.llm.byte_hash import WindowHasher
-from listing_analytics.llm.tables import broadcast_if_small, stored
+from listing_analytics.sources.workspace import broadcast_if_small, stored
 from listing_analytics.sources.tables import read_table
 
 ANCHOR = 32
@@ -111,8 +111,8 @@ def find_runs(texts: DataFrame, length: int, size: int | None = None) -> DataFra
 
 
 def with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Join the other columns of ``spans`` as one list of structs per ``row``; broadcast if there are few."""
-    lists = spans.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct(*[c for c in spans.columns if c != "row"])).alias("spans"))
+    """Join the other columns of ``spans`` as one list of structs per ``row``, each span once; broadcast if there are few."""
+    lists = spans.groupBy(F.col("row").alias("_row")).agg(F.collect_set(F.struct(*[c for c in spans.columns if c != "row"])).alias("spans"))
     lists = stored(lists, "span-lists")
     few = (lists.agg(F.sum(F.size("spans"))).first()[0] or 0) <= FEW
     return texts.join(F.broadcast(lists) if few else lists, F.col("row") == F.col("_row"), how).drop("_row")

@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.tables import broadcast_if_small, stored
+from listing_analytics.sources.workspace import broadcast_if_small, fresh_dir, stored
 from listing_analytics.sources.tables import read_table
-from listing_analytics.sources.workspace import fresh_dir
 
 #: Kind of secret, its pattern, the group whose length counts and the least length.
 RULES = [

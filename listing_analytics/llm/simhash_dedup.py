@@ -19,8 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.components import components
-from listing_analytics.llm.tables import broadcast_if_small, stored
+from listing_analytics.operators.components import components
+from listing_analytics.sources.workspace import broadcast_if_small, stored
 from listing_analytics.sources.tables import read_table
 
 BLOCK = 1 << 16
@@ -155,17 +155,24 @@ def shard_links(fps: np.ndarray, home: np.ndarray, reach: int, leaf: int = 256)
     return root
 
 
+def tree_levels(count: int, shard_rows: int, shards: int = 8, largest: int = 1 << 20) -> int:
+    """Levels of the tree that are dealt out for ``count`` fingerprints.
+
+    Every level sends more fingerprints to further shards, so there are no
+    more than ``shards`` until each holds its ``largest`` number; the tree goes on inside the shards.
+    """
+    rows = min(max(shard_rows, count / shards), largest)
+    return max(0, int(np.ceil(np.log2(max(1, count) / rows))))
+
+
 def near_links(prints: DataFrame, bits: int, shard_rows: int = 16384) -> DataFrame:
     """Links ``a``, ``b`` that join all distinct ``fp`` values within ``bits`` differing bits.
 
     Within a shard a group of k linked values gives k-1 links, not all pairs;
     the components over all shards are those of the full set of pairs. The
-    tree is fitted on a sample of fixed size and grows a level whenever the
-    number of distinct fingerprints doubles, so a shard holds about
-    ``shard_rows`` of them, apart from visitors.
+    tree is fitted on a sample of fixed size; see :func:`tree_levels` for its depth.
     """
-    count = prints.count()
-    levels = max(0, int(np.ceil(np.log2(max(1, count) / shard_rows))))
+    levels = tree_levels(prints.count(), shard_rows)
     sample = np.array([r.fp for r in prints.orderBy(F.xxhash64("fp")).limit(SAMPLE).collect()], np.int64).view(np.uint64)
     nodes = plan_shards(sample, levels)
 

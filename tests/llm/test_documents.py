@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -49,6 +50,9 @@ def test_repeated_bytes_equal_a_scan_of_all_strings(docs, texts):
     found = repeated_bytes.remove_repeats(docs).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept)) for r in found} == expected
     assert sum(r.n_removed for r in found) > 500
+    twice = repeated_bytes.remove_repeats(docs.union(docs)).collect()
+    assert sorted(map(str, twice)) == sorted(map(str, found + found))
+    assert repeated_bytes.remove_repeats(docs.limit(0)).count() == 0
 
 
 def test_near_duplicates_equal_all_pairs(docs, texts):
@@ -108,6 +112,36 @@ def test_benchmark_items_are_found_also_when_altered(spark):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_in_any_order(spark):
+    rng = random.Random(9)
+    pool = words(rng, 400).split()
+    phrase = lambda n: rng.choices(pool, k=n)
+    items = [phrase(rng.choice([40, 60])) for _ in range(6)] + [["la", "li", "lu"] * 20]
+    rows = []
+    for item in items:
+        half = len(item) // 2
+        thirds = [item[i * len(item) // 3 : (i + 1) * len(item) // 3] for i in (2, 0, 1)]
+        changed = [w if i % 23 else "other" for i, w in enumerate(item)]
+        for version in (item, item[half:] + item[:half], sum(thirds, []), changed, item[: half + 8], item[::-1]):
+            rows.append(phrase(rng.randrange(50)) + version + phrase(rng.randrange(50)))
+
+    def shingles(text):
+        return Counter(tuple(text[i : i + 5]) for i in range(len(text) - 4))
+
+    expected = set()
+    for d, text in enumerate(rows):
+        for i, item in enumerate(items):
+            for at in range(max(1, len(text) - len(item) + 1)):
+                x, y = shingles(text[at : at + len(item)]), shingles(item)
+                if (x & y).total() >= 0.8 * (x | y).total():
+                    expected.add((d, i))
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(rows)], "doc_id long, text string").repartition(3)
+    tests = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs.union(docs), tests).collect()}
+    assert found == expected
+    assert {(6 * i + 1, i) for i in range(7)} <= found
+
+
 def test_shards_are_even_and_reproducible(spark, docs):
     placed = sharding.shard_rows(docs.withColumn("slot", F.lit("clash")), 4, "doc_id").collect()
     slots = {}
@@ -134,12 +168,22 @@ def test_mix_meets_weights_and_hands_on_shortages(spark):
     rows = [(i, s, "x" if i % 2 else None) for i, s in enumerate(["a"] * 600 + ["b"] * 300 + ["c"] * 10)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, part string")
     levels = {"source": F.col("source"), "part": F.col("part")}
-    mixed = mixing.mix_sources(docs, "doc_id", levels, F.lit(10), {"a": 1.0, "b": 2.0, "c": 7.0}, epochs=2)
+    mixed = mixing.mix_sources(docs, F.col("doc_id"), levels, F.lit(10), {"a": 1.0, "b": 2.0, "c": 7.0}, epochs=2)
     used = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert used["c"] == 20
     assert used["b"] == pytest.approx(590, abs=12) and used["a"] == pytest.approx(300, abs=12)
     assert mixed.groupBy("doc_id", "epoch").count().filter("count > 1").count() == 0
-    assert mixing.mix_sources(docs.limit(0), "doc_id", levels, F.lit(10), {}).count() == 0
+    assert mixing.mix_sources(docs.limit(0), F.col("doc_id"), levels, F.lit(10), {}).count() == 0
+
+
+def test_mix_of_rows_without_ids(spark):
+    rng = random.Random(4)
+    rows = [(None if i % 4 else i, words(rng, 10), "en", f"s{i % 3}") for i in range(600)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    levels = {"source": F.col("source")}
+    for ids in (docs, docs.withColumn("doc_id", F.lit(None).cast("long"))):
+        mixed = mixing.mix_sources(ids, F.xxhash64("doc_id", "text"), levels, F.lit(10), {}, share=0.5)
+        assert [r["count"] for r in mixed.groupBy("source").count().collect()] == [100, 100, 100]
 
 
 def test_classifier_learns_repetition(spark):
