@@ -62,6 +62,14 @@ class Versions:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def complete_parts(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the tables ``folder/part=<number>`` that were written to their end, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = store.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "part=*/_SUCCESS")) or []
+    return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in done)
+
+
 def broadcast_if_small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
     """A stored table of short rows, marked for broadcast only if it has at most ``rows`` rows.
 
