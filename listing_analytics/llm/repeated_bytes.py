@@ -128,6 +128,8 @@ def judge(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     mixed = stored(first.groupBy("_anchor").count().filter("count > 1").select("_anchor"), "mixed-anchors")
     several = broadcast_if_small(stored(first.filter("n > 1").select("_run", "first"), "repeated-runs"), FEW)
     judged = shared.join(several, F.col("run") == F.col("_run"), "left").withColumn("seen", F.expr("again or coalesce(doc > first, false)"))
+    # Stored, so that the tables broadcast for one step are not built again, all at once, for the union of all steps.
+    judged = stored(judged.select("row", "start", "count", "place", "seen", F.when(~F.col("seen"), F.col("anchor")).alias("anchor")), "judged-runs")
     unseen = judged.filter("not seen").join(broadcast_if_small(mixed, FEW), F.col("anchor") == F.col("_anchor"), "left_semi")
     return judged.filter("seen"), unseen.select("row", "start", "count", "place")
 
