@@ -13,6 +13,8 @@ Both are single ``from_json`` calls, so they stay inside generated code.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,11 @@ STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false"}
 JSON_BLANK_CHARS = " \t\r\n"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is evaluated a single time, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _wrapped_objects(stripped: Column, end: Column) -> Column:
     # The text becomes the first of two elements; the second holds a mark that
     # the text cannot know. Text after the object, such as a closing bracket or
@@ -45,15 +52,12 @@ def strict_object(line: Column) -> Column:
     """
     s = strip_ws(line)
     end = F.md5(s)
-    parsed = _wrapped_objects(s, end)
-    ok = (
-        s.startswith("{")
-        & s.endswith("}")
-        & parsed.isNotNull()
-        & (F.size(parsed) == F.lit(2))
-        & (F.try_element_at(F.try_element_at(parsed, F.lit(2)), F.lit("end")) == end)
-    )
-    return F.when(ok, F.element_at(parsed, 1))
+
+    def first_object(parsed: Column) -> Column:
+        closed = F.try_element_at(F.try_element_at(parsed, F.lit(2)), F.lit("end")) == end
+        return F.when((F.size(parsed) == 2) & closed, F.element_at(parsed, 1))
+
+    return F.when(s.startswith("{") & s.endswith("}"), once(_wrapped_objects(s, end), first_object))
 
 
 def is_strict_object(line: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions.records import record_title, strict_object
 from listing_analytics.functions.text import WS_CLASS, strip_ws
+from listing_analytics.sources.workspace import stored
 
 # A word is a maximal run of characters outside the 29-character whitespace set.
 WORD_PATTERN = f"[^{WS_CLASS}]+"
@@ -45,12 +46,9 @@ def word_total(lines: DataFrame, text: str = "value") -> DataFrame:
 
 def strict_titles(feed: DataFrame, line: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Title of every line that is exactly one strict JSON object (others dropped)."""
-    obj = strict_object(F.col(line))
-    return (
-        feed.select(*keep, F.col(line).alias("_line"), obj.alias("_obj"))
-        .filter(F.col("_obj").isNotNull())
-        .select(*keep, record_title(F.col("_obj"), F.col("_line")).alias("title"))
-    )
+    titles = F.transform(F.array(strict_object(F.col(line))), lambda o: record_title(o, F.col(line)))
+    # Exploding the list drops lines without a title and, unlike a filter, does not parse them again.
+    return feed.select(*keep, F.explode(F.filter(titles, lambda t: t.isNotNull())).alias("title"))
 
 
 def title_frequency(feed: DataFrame, line: str = "line") -> DataFrame:
@@ -139,23 +137,25 @@ def frequent_words(
         # count.
         import pandas as pd
 
-        summary = pd.Series(dtype="int64")
+        summary, total = pd.Series(dtype="int64"), 0
         for batch in batches:
             ws = batch["word"]
             if not len(ws):
                 continue
+            total += len(ws)
             summary = summary.add(ws.value_counts(), fill_value=0).astype("int64")
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
         yield pd.DataFrame({"word": summary.index.astype(object), "count": summary.values.astype("int64")})
+        yield pd.DataFrame({"word": [None], "count": [total]})
 
     words_df = lines.select(F.explode(words(F.col(text))).alias("word"))
     summaries = words_df.mapInPandas(summarise, "word string, count bigint")
-    summed = summaries.groupBy("word").agg(F.sum("count").alias("approx_count"))
-    # N as a scalar subquery: a JVM-only count of words per line, summed.
-    n = word_total(lines, text).select("total").scalar()
-    return summed.filter(F.col("approx_count") >= F.lit(error) * n)
+    # The row without a word holds the number of all words.
+    summed = stored(summaries.groupBy("word").agg(F.sum("count").alias("approx_count")), "word-summaries")
+    n = summed.filter("word is null").agg(F.coalesce(F.sum("approx_count"), F.lit(0))).first()[0]
+    return summed.filter(F.col("word").isNotNull() & (F.col("approx_count") >= error * n))
 
 
 def approx_distinct_words(lines: DataFrame, text: str = "value", rsd: float = 0.01) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.scores import TRUST_MIN_RATINGS, TRUST_PENALTY, trust_score as trust_expr
-from listing_analytics.operators import features, quality
+from listing_analytics.operators import cleaning, features, quality
 from listing_analytics.operators.sentiment import with_sentiment
 from listing_analytics.plans.catalog import cleaned_listings, listings
 from listing_analytics.plans.sql_text import CLEANED, strip, trust, words
+from listing_analytics.schemas import LISTING_FIELDS
 from listing_analytics.sources.files import replace_table
 from listing_analytics.sources.workspace import fresh_dir
 
@@ -62,10 +63,10 @@ def feature_rows(spark: SparkSession, tables: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, tables: str, report: bool = True) -> DataFrame:
     """[trust_score, price, description_length] per cleaned listing, NaN rows left out.
 
-    With ``report`` the number of rows left out is counted (one aggregate) and logged.
+    With ``report`` the number of rows left out is counted (one aggregate) and, if there are any, logged as a warning.
     """
-    if report:
-        log.info("feature rows left out for a NaN feature: %d", nan_feature_rows(spark, tables))
+    if report and (left_out := nan_feature_rows(spark, tables)):
+        log.warning("feature rows left out for a NaN feature: %d", left_out)
     return features.drop_nan_features(feature_rows(spark, tables)).select("parent_asin", "features")
 
 
@@ -148,25 +149,22 @@ def hi_res_image_check(spark: SparkSession, tables: str) -> DataFrame:
 RANGE_FLAGS = ["bad_price", "bad_rating", "bad_rating_number", "bad_store", "valid"]
 
 
-def metadata_range_validation(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
+def metadata_range_validation(
+    spark: SparkSession, tables: str, quarantine: str | None = None, accepted: str | None = None
+) -> DataFrame:
     """Range-check flags of every raw listing.
 
     The failing listings, whole and with their flags, are written to the
-    ``quarantine`` table (replaced on rerun); :func:`validate_and_clean` passes
-    the valid ones on to cleaning.
+    ``quarantine`` table, the valid ones are cleaned and written to
+    ``accepted``; both are replaced on rerun.
     """
-    quarantine = quarantine or fresh_dir(spark, "range-quarantine")
-    checked = quality.range_checks(listings(spark, tables))
-    replace_table(checked.filter(~F.col("valid")), quarantine)
-    return checked.select("parent_asin", *RANGE_FLAGS)
+    replace_table(validate_and_clean(spark, tables, quarantine), accepted or fresh_dir(spark, "accepted-listings"))
+    return quality.range_checks(listings(spark, tables)).select("parent_asin", *RANGE_FLAGS)
 
 
 def validate_and_clean(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
     """Write listings failing a range check, with their flags, to ``quarantine``
     (replaced on rerun) and return the valid rest, cleaned."""
-    from listing_analytics.operators import cleaning
-    from listing_analytics.schemas import LISTING_FIELDS
-
     quarantine = quarantine or fresh_dir(spark, "range-quarantine")
     checked = quality.range_checks(listings(spark, tables))
     replace_table(checked.filter(~F.col("valid")), quarantine)
