@@ -160,7 +160,7 @@ def fit_embeddings(sentences: DataFrame, size: int = EMBEDDING_SIZE, seed: int =
     """
     parts = max(1, sentences.rdd.getNumPartitions())
     w2v = Word2Vec(
-        vectorSize=size, minCount=2, seed=seed, inputCol="sentence", outputCol="_v",
+        vectorSize=size, minCount=1, seed=seed, inputCol="sentence", outputCol="_v",
         numPartitions=parts, maxIter=1, windowSize=5,
     )
     kept = sentences.persist(StorageLevel.MEMORY_AND_DISK)
