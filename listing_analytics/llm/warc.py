@@ -2,8 +2,9 @@
 
 A payload is handled as rows of record identifier and chunk number. In the
 archive every chunk is a record of its own: the first is the response, the
-others continue it, as the format provides for long records. Digests are
-carried from chunk to chunk, so no step after the input needs a whole payload.
+others continue it, as the format provides for long records. Payloads are
+measured chunk by chunk, with a digest that is carried on, so reading an
+archive never needs a whole payload at once.
 
 Archives are plain text files to Spark. A record is told from the next one by
 the blank lines and the version line between them; payloads are cut wherever
@@ -26,26 +27,23 @@ from listing_analytics.sources.tables import read_table
 VERSION = "WARC/1.1"
 END = "\r\n\r\n"
 CHUNK = 1 << 20
+#: What a revisit record says of its payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def chunked(pages: DataFrame, payload: str) -> DataFrame:
-    """Replace ``payload`` by rows of ``chunk`` (from 0), ``last`` and ``body`` (binary, up to CHUNK bytes).
+    """Replace ``payload`` by rows of ``chunk`` (from 0), ``first``, ``last`` and ``body`` (binary, up to CHUNK bytes).
 
     A page's chunks follow each other in order. Null and empty payloads have
     one empty chunk.
     """
     others = [c for c in pages.columns if c != payload]
-    cut = F.split(F.coalesce(payload, F.lit("")), f"(?<=W)(?={VERSION[1:]})")
-    data = F.col("_piece").cast("binary")
-    pieces = pages.withColumn("_pieces", F.size(cut)).select(*others, "_pieces", F.posexplode(cut).alias("_number", "_piece"))
-    parts = F.greatest(F.ceil(F.octet_length("_piece") / CHUNK), F.lit(1)).cast("int")
-    rows = pieces.withColumn("_parts", parts).select("*", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
-    return rows.select(
-        *others,
-        ((F.col("_number") == 0) & (F.col("_part") == 0)).alias("first"),
-        ((F.col("_number") == F.col("_pieces") - 1) & (F.col("_part") == F.col("_parts") - 1)).alias("last"),
-        F.substring(data, F.col("_part") * CHUNK + 1, F.lit(CHUNK)).alias("body"),
-    )
+    pieces = F.split(F.coalesce(payload, F.lit("")), f"(?<=W)(?={VERSION[1:]})")
+    spots = lambda piece: F.sequence(F.lit(0), F.greatest(F.ceil(F.octet_length(piece) / CHUNK), F.lit(1)).cast("int") - 1)
+    bodies = F.transform(pieces, lambda p: F.transform(spots(p), lambda i: F.substring(p.cast("binary"), i * CHUNK + 1, F.lit(CHUNK))))
+    rows = pages.select(*others, F.flatten(bodies).alias("_bodies")).withColumn("_count", F.size("_bodies"))
+    rows = rows.select(*others, "_count", F.posexplode("_bodies").alias("chunk", "body"))
+    return rows.select(*others, "chunk", (F.col("chunk") == 0).alias("first"), (F.col("chunk") == F.col("_count") - 1).alias("last"), "body")
 
 
 def digests(chunks: DataFrame, keys: list[str]) -> DataFrame:
@@ -80,6 +78,13 @@ def _header(name: str, value: Column | str) -> Column:
     return F.coalesce(F.concat(F.lit(f"\r\n{name}: "), value), F.lit(""))
 
 
+def _record_id(*parts: Column) -> Column:
+    """A record's name, drawn from what it holds, so that other records can refer to it."""
+    digest = F.md5(F.concat_ws("/", *[p.cast("string") for p in parts]))
+    groups = [F.substring(digest, start, size) for start, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *groups), F.lit(">"))
+
+
 def write_archives(pages: DataFrame, id_col: str, url_col: str, payload: str, path: str, least: int = 0) -> None:
     """Write a record for every page to compressed archives in the new folder ``path``, one file for each task.
 
@@ -101,17 +106,24 @@ def write_archives(pages: DataFrame, id_col: str, url_col: str, payload: str, pa
     rows = rows.withColumns({"digest": base32(sha1), "size": F.coalesce(F.octet_length("payload"), F.lit(0))})
     rows = rows.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
     kind = F.when(~F.col("first"), "continuation").when(F.col("refers_to").isNull(), "response").otherwise("revisit")
+    origin = _record_id(F.col("id"), F.col("digest"))
     head = F.concat(
         F.lit(VERSION),
         _header("WARC-Type", kind),
-        _header("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))),
-        _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Record-ID", F.when(F.col("first"), origin).otherwise(_record_id(F.col("id"), F.col("digest"), F.col("chunk")))),
+        _header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Target-URI", F.translate("url", "\r\n", "")),
+        _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
+        _header("WARC-Profile", F.when(kind == "revisit", SAME_PAYLOAD)),
+        _header("WARC-Refers-To", F.when(kind == "revisit", _record_id(F.col("refers_to"), F.col("digest")))),
+        _header("WARC-Segment-Number", F.when(~(F.col("first") & F.col("last")), F.col("chunk") + 1)),
+        _header("WARC-Segment-Origin-ID", F.when(~F.col("first"), origin)),
+        _header("WARC-Segment-Total-Length", F.when(F.col("last") & ~F.col("first"), F.col("size"))),
         _header("Page-ID", F.col("id")),
+        _header("Refers-To-Page", F.col("refers_to")),
         _header("Payload-Length", F.col("size")),
-        _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
-        _header("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to"), F.lit(">"))),
-        _header("WARC-Last-Segment", F.when(F.col("last"), "yes")),
+        _header("Last-Segment", F.when(F.col("last"), "yes")),
+        _header("Content-Type", "text/html"),
         _header("Content-Length", F.octet_length("body")),
         F.lit(END),
     )
@@ -136,7 +148,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     end = F.position(F.lit(END), F.col("value"))
     head = F.substring("value", F.lit(1), end + 1)
     value = lambda name: F.nullif(F.regexp_extract("head", rf"(?:^|\r\n){name}: ([^\r]*)", 1), F.lit(""))
-    refers_to = F.regexp_extract("head", r"WARC-Refers-To: <urn:page:([^>]*)>", 1)
+    refers_to = F.regexp_extract("head", r"\r\nRefers-To-Page: ([^\r]*)", 1)
     start = F.octet_length(head) + 3
     rows = lines.select(head.alias("head"), F.substring(data, start, F.octet_length(data)).alias("rest"))
     return rows.select(
@@ -145,7 +157,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.when(refers_to == "", "response").otherwise("revisit").alias("type"),
         refers_to.alias("refers_to"),
         (value("WARC-Type") != "continuation").alias("first"),
-        value("WARC-Last-Segment").isNotNull().alias("last"),
+        value("Last-Segment").isNotNull().alias("last"),
         value("Payload-Length").cast("long").alias("size"),
         F.substring(value("WARC-Payload-Digest"), 6, 32).alias("digest"),
         F.substring(F.col("rest"), F.lit(1), value("Content-Length").cast("int")).alias("body"),

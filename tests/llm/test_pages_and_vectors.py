@@ -1,6 +1,7 @@
 """Page archives, URL verdicts and vector search on small rows made up for the tests."""
 
 import base64
+import gzip
 import hashlib
 
 import numpy as np
@@ -26,6 +27,37 @@ def test_archives_give_back_every_payload(spark, tmp_path, monkeypatch):
         assert r.payload_digest == base64.b32encode(hashlib.sha1(body[int(r.id)]).digest()).decode()
 
 
+def test_archives_follow_the_standard(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "CHUNK", 1000)
+    payloads = {1: "x" * 2500, 2: "same", 3: "same", 4: "", 5: "é\r\n\r\nWARC/1.1\r\n"}
+    rows = spark.createDataFrame([(i, f"http://{i}/", t) for i, t in payloads.items()], "page_id long, url string, html string")
+    warc.write_archives(rows.coalesce(1), "page_id", "url", "html", str(tmp_path / "a"), least=1)
+    # A reader that knows nothing but the standard: header lines, a blank line, as many bytes as stated, two line ends.
+    data = b"".join(gzip.open(f).read() for f in sorted((tmp_path / "a").glob("*.gz")))
+    records = {}
+    while data:
+        head, _, rest = data.partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        size = int(fields["Content-Length"])
+        assert version == "WARC/1.1" and rest[size : size + 4] == b"\r\n\r\n" and fields["WARC-Record-ID"] not in records
+        records[fields["WARC-Record-ID"]] = fields, rest[:size]
+        data = rest[size + 4 :]
+    whole = {}
+    for name, (fields, body) in records.items():
+        if fields["WARC-Type"] == "continuation":
+            first = records[fields["WARC-Segment-Origin-ID"]][0]
+            assert first["WARC-Segment-Number"] == "1"
+            whole[first["WARC-Target-URI"]][int(fields["WARC-Segment-Number"])] = body
+        elif fields["WARC-Type"] == "revisit":
+            assert fields["WARC-Profile"] == warc.SAME_PAYLOAD and body == b""
+            whole[fields["WARC-Target-URI"]] = {1: records[fields["WARC-Refers-To"]][1]}
+        else:
+            whole[fields["WARC-Target-URI"]] = {1: body}
+    assert {url: b"".join(parts[n] for n in sorted(parts)) for url, parts in whole.items()} == {f"http://{i}/": t.encode() for i, t in payloads.items()}
+    assert sum(f["WARC-Type"] == "continuation" for f, _ in records.values()) == 3
+
+
 def test_urls_follow_the_longest_rule_or_the_model(spark):
     urls = [f"http://h{i}.shop.org/item/{i}" for i in range(60)] + [f"http://h{i}.com/de/qqzz{i}zz" for i in range(60)]
     urls += ["http://www.Example.org/es/1?x", "http://example.org/en/12", "ftp://x.net/item/7", "ftp://x.net/qqzz8zz", None, "", "no scheme", "a://org"]
