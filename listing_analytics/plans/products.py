@@ -1,13 +1,16 @@
-"""Products beyond single listings: groups bought together and typed details."""
+"""Products beyond single listings: groups bought together, typed details and products listed before."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.details import detail, english_date, weight_kg
+from listing_analytics.functions.text import tokenize_lower
 from listing_analytics.operators.components import components
-from listing_analytics.plans.catalog import listings
+from listing_analytics.operators.similar_sets import similar_sets
+from listing_analytics.plans.catalog import cleaned_listings, listings
+from listing_analytics.plans.feeds import clean_feed_records
 from listing_analytics.sources.workspace import stored
 
 
@@ -36,3 +39,33 @@ def typed_product_details(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+
+
+def title_words(cleaned: DataFrame) -> DataFrame:
+    """``parent_asin`` and the sorted distinct ``words`` of each of its clean titles that says anything."""
+    tokens = F.array_sort(F.array_distinct(F.array_remove(tokenize_lower(F.col("clean_title")), "")))
+    titles = cleaned.filter("parent_asin is not null").select("parent_asin", tokens.alias("words")).distinct()
+    return titles.filter((F.size("words") > 0) & (F.col("words") != F.array(F.lit("unknown"))))
+
+
+def closest_titles(new: DataFrame, known: DataFrame, similarity: float = 0.5, best: int = 3) -> DataFrame:
+    """For each id of ``new`` the ``best`` ids of ``known`` whose titles share most of their words, ties by id.
+
+    Very many listings may have one title, so only its first ids are matched: no others can be among the best.
+    """
+    pairs = similar_sets(new, known, similarity)
+    by_id = Window.partitionBy("words").orderBy("parent_asin")
+    leading = known.withColumn("_n", F.row_number().over(by_id)).filter(F.col("_n") <= best)
+    matches = pairs.join(leading.select(F.col("words").alias("right"), F.col("parent_asin").alias("match_asin")), "right")
+    matches = matches.join(new.select("parent_asin", F.col("words").alias("left")), "left")
+    matches = matches.groupBy("parent_asin", "match_asin").agg(F.max("similarity").alias("similarity"))
+    order = Window.partitionBy("parent_asin").orderBy(F.desc("similarity"), "match_asin")
+    ranked = matches.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
+    return ranked.select("parent_asin", "rank", "match_asin", "similarity")
+
+
+def find_existing_products(spark: SparkSession, tables: str) -> DataFrame:
+    """For each new listing of the feed the catalogue listings with the most similar titles, so that none is listed twice."""
+    catalog = cleaned_listings(spark, tables)
+    new = clean_feed_records(spark, tables).join(catalog.select("parent_asin").distinct(), "parent_asin", "left_anti")
+    return closest_titles(stored(title_words(new), "new-titles"), stored(title_words(catalog), "catalogue-titles"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from listing_analytics.functions.details import detail, english_date, weight_kg
 from listing_analytics.operators.versions import as_of, history
 from listing_analytics.plans import history as plans
-from listing_analytics.plans.feeds import upsert_feed_into_catalog
-from listing_analytics.plans.products import linked_groups
+from listing_analytics.plans.catalog import cleaned_listings
+from listing_analytics.plans.feeds import clean_feed_records, upsert_feed_into_catalog
+from listing_analytics.plans.products import find_existing_products, linked_groups, title_words
 from listing_analytics.schemas import LISTING_FIELDS
 
 NAN = float("nan")
@@ -73,3 +74,17 @@ def test_typed_details(spark):
     entries = [({"brand": "x", "Brand": " y "}, "y"), ({"bRAND": "p", "BRAND": "q"}, "q"), ({"Brand": None, "brand": "x"}, None), ({"Brands": "x"}, None), ({}, None), (None, None)]
     rows = spark.createDataFrame([(i, e) for i, (e, _) in enumerate(entries)], "i int, details map<string,string>")
     assert {r.i: r.b for r in rows.select("i", detail(F.col("details"), "Brand").alias("b")).collect()} == {i: b for i, (_, b) in enumerate(entries)}
+
+
+def test_closest_titles_equal_a_comparison_of_all(spark, odd):
+    titles = lambda df: {(r.parent_asin, frozenset(r.words)) for r in title_words(df).collect()}
+    known = {r.parent_asin for r in cleaned_listings(spark, odd).select("parent_asin").collect()}
+    old, new = titles(cleaned_listings(spark, odd)), {t for t in titles(clean_feed_records(spark, odd)) if t[0] not in known}
+    best = {}
+    for key, words in new:
+        for match, others in old:
+            if 2 * len(words & others) >= len(words | others):
+                pair = best.setdefault(key, {})
+                pair[match] = max(pair.get(match, 0), len(words & others) / len(words | others))
+    expected = {(key, rank + 1, match, s) for key, found in best.items() for rank, (match, s) in enumerate(sorted(found.items(), key=lambda m: (-m[1], m[0]))[:3])}
+    assert {tuple(r) for r in find_existing_products(spark, odd).collect()} == expected != set()
