@@ -1,5 +1,5 @@
-"""Learned jobs: conversion regression, category classifier, product clusters,
-title embeddings, and the end-to-end train-and-score job.
+"""Learned jobs: conversion regression, category classifier, product clusters
+and the end-to-end train-and-score job.
 
 All fits use Spark MLlib estimators, which train with distributed aggregates
 (normal equations, gradients, cluster sums) over the partitioned rows; only
@@ -8,25 +8,19 @@ model parameters of fixed size reach the driver.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.scores import synthetic_conversion
 from listing_analytics.operators import features, listing_models
-from listing_analytics.operators.counting import words
 from listing_analytics.plans.catalog import cleaned_listings
-from listing_analytics.plans.enrich import bigram_vocabulary, scaled_rows
+from listing_analytics.plans.enrich import scaled_rows
 from listing_analytics.sources.tables import read_table
 from listing_analytics.sources.workspace import fresh_dir, stored
 
-SEED = 42
 BIN_WIDTH = 0.05
-EMBEDDING_SIZE = 32
-SUGGESTIONS = 3
 
 
 def outcome_labels(spark: SparkSession, tables: str) -> DataFrame:
@@ -145,122 +139,6 @@ def train_and_score_listings(spark: SparkSession, tables: str, folder: str | Non
     return train_and_score(cleaned_listings(spark, tables), folder or fresh_dir(spark, "listing-models"))
 
 
-def embedding_sentences(cleaned: DataFrame) -> DataFrame:
-    """Word sequences of every cleaned title and cleaned description, whole,
-    from one pass over the listings (two sentences per row, empty ones dropped)."""
-    both = F.array(words(F.col("clean_title")), words(F.col("clean_description")))
-    return cleaned.select(F.explode(both).alias("sentence")).filter(F.size("sentence") > 0)
-
-
-def fit_embeddings(sentences: DataFrame, size: int = EMBEDDING_SIZE, seed: int = SEED):
-    """Word2Vec skip-gram embeddings, trained over as many partitions as the input has.
-
-    Training reads the sentences several times (vocabulary, then the passes),
-    so they are kept in memory and on disk for the fit and released after it.
-    """
-    parts = max(1, sentences.rdd.getNumPartitions())
-    w2v = Word2Vec(
-        vectorSize=size, minCount=1, seed=seed, inputCol="sentence", outputCol="_v",
-        numPartitions=parts, maxIter=1, windowSize=5,
-    )
-    kept = sentences.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return w2v.fit(kept)
-    finally:
-        kept.unpersist()
-
-
-def _cosine(a: F.Column, b: F.Column) -> F.Column:
-    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
-    na = F.sqrt(F.aggregate(F.transform(a, lambda x: x * x), F.lit(0.0), lambda acc, v: acc + v))
-    nb = F.sqrt(F.aggregate(F.transform(b, lambda x: x * x), F.lit(0.0), lambda acc, v: acc + v))
-    return F.when((na > 0) & (nb > 0), dot / (na * nb)).otherwise(F.lit(0.0))
-
-
-def completion_table(cleaned: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
-    """For every title word, the ``k`` best next words.
-
-    Candidates are all words seen after the word in cleaned titles (every
-    bigram, no cap); each is scored by log(1 + bigram count) plus the cosine
-    similarity of the two words' embeddings learned on titles and
-    descriptions. The per-word rank filter runs as a top-k inside each task.
-    """
-    model = fit_embeddings(embedding_sentences(cleaned))
-    vectors = model.getVectors().select("word", vector_to_array("vector").alias("vec"))
-    pairs = bigram_vocabulary(cleaned).select(
-        F.substring_index("bigram", " ", 1).alias("word"),
-        F.substring_index("bigram", " ", -1).alias("suggestion"),
-        "count",
-    ).filter((F.col("word") != "") & (F.col("suggestion") != ""))
-    left = vectors.withColumnRenamed("vec", "_wv")
-    right = vectors.select(F.col("word").alias("suggestion"), F.col("vec").alias("_sv"))
-    scored = pairs.join(left, "word", "left").join(right, "suggestion", "left")
-    sim = F.coalesce(_cosine(F.col("_wv"), F.col("_sv")), F.lit(0.0))
-    scored = scored.withColumn("score", F.log1p(F.col("count")) + sim).withColumn("similarity", sim)
-    w = Window.partitionBy("word").orderBy(F.col("score").desc(), F.col("suggestion").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    return ranked.select("word", "rank", "suggestion", "count", "similarity", "score")
-
-
-def complete_partial_titles(partials: DataFrame, table: DataFrame, text: str = "partial_title") -> DataFrame:
-    """Completions of partial titles: each partial's last word looked up in the
-    completion table (an equi-join, at most ``k`` rows per partial)."""
-    last = F.element_at(words(F.lower(F.col(text))), -1)
-    keyed = partials.withColumn("word", last)
-    return keyed.join(table, "word", "inner").select(
-        text, "rank", F.concat_ws(" ", F.col(text), F.col("suggestion")).alias("completion"), "score"
-    )
-
-
-def embedding_title_completion(spark: SparkSession, tables: str) -> DataFrame:
-    """Next-word completions for every title word, ranked with learned embeddings."""
-    return completion_table(cleaned_listings(spark, tables))
-
-
-# Share of listings whose titles are held out when measuring completion.
-HOLDOUT_SHARE = 0.1
-
-
-def title_pairs(cleaned: DataFrame) -> DataFrame:
-    """(word, next_word) for every adjacent pair of non-empty title tokens."""
-    grams = features.with_title_bigrams(features.with_title_tokens(cleaned)).select(
-        F.explode("title_bigrams").alias("bigram")
-    )
-    return grams.select(
-        F.substring_index("bigram", " ", 1).alias("word"), F.substring_index("bigram", " ", -1).alias("next_word")
-    ).filter((F.col("word") != "") & (F.col("next_word") != ""))
-
-
-def completion_accuracy(spark: SparkSession, tables: str, holdout: float = HOLDOUT_SHARE) -> DataFrame:
-    """Held-out accuracy of title completion.
-
-    Listings are split by a keyed hash of their id; suggestion tables are
-    built from the other titles, once ranked with embeddings and once by
-    bigram count alone. Every adjacent word pair of a held-out title is a
-    test: a hit when the true next word is among the three suggestions for
-    the word before it. Each test is one equi-join lookup on (word, next word).
-    """
-    from listing_analytics.functions.scores import uniform_draw
-    from listing_analytics.plans.enrich import next_words
-
-    cleaned = cleaned_listings(spark, tables)
-    held = uniform_draw(F.col("parent_asin"), SEED) < F.lit(holdout)
-    train, test = cleaned.filter(~held), cleaned.filter(held)
-    pairs = title_pairs(test)
-    tables_by_method = {
-        "embedding": completion_table(train).select("word", F.col("suggestion").alias("next_word")),
-        "frequency": next_words(bigram_vocabulary(train)).select("word", "next_word"),
-    }
-    results = None
-    for method, table in tables_by_method.items():
-        hits = table.withColumn("_hit", F.lit(1))
-        scored = pairs.join(hits, ["word", "next_word"], "left").agg(
-            F.count(F.lit(1)).alias("pairs"), F.count("_hit").alias("hits")
-        ).select(F.lit(method).alias("method"), "pairs", "hits", (F.col("hits") / F.col("pairs")).alias("accuracy"))
-        results = scored if results is None else results.unionByName(scored)
-    return results
-
-
 # The labels in plain SQL over views named after the tables.
 OUTCOME_LABELS_SQL = """
 SELECT parent_asin, count(*) AS observations, CAST(sum(sessions) AS BIGINT) AS sessions,

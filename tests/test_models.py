@@ -42,15 +42,6 @@ def test_classifier_and_clusters(spark, tables):
     assert models.cluster_centers(spark, tables).count() == 5
 
 
-def test_completion_gives_at_most_three_per_word(spark, small):
-    table = models.embedding_title_completion(spark, small)
-    per_word = table.groupBy("word").count().collect()
-    assert per_word and max(r["count"] for r in per_word) <= 3
-    partial = spark.createDataFrame([(r.word,) for r in per_word[:5]], "partial_title string")
-    done = models.complete_partial_titles(partial, table).collect()
-    assert all(r.completion.startswith(r.partial_title + " ") for r in done)
-
-
 def test_zero_deviation_feature_gets_zero_coefficient(spark):
     # Made-up rows whose middle feature is constant zero after scaling.
     rows = spark.createDataFrame(
@@ -62,22 +53,3 @@ def test_zero_deviation_feature_gets_zero_coefficient(spark):
     beta, *_ = np.linalg.lstsq(np.column_stack([x, np.ones(4)]), [1.0, 2.5, 2.9, 4.2], rcond=None)
     assert model.coefficients[1] == 0.0
     assert np.allclose([model.coefficients[0], model.coefficients[2], model.intercept], beta, atol=1e-6)
-
-
-def test_completion_accuracy_counts_held_out_pairs(spark, small):
-    import hashlib
-
-    from listing_analytics.plans import enrich
-
-    def held(asin):
-        digest = hashlib.md5(f"42:{asin or ''}".encode()).hexdigest()
-        return int(digest[:8], 16) / 2**32 < 0.1
-
-    rows = enrich.title_tokens(spark, small).collect()
-    pairs = sum(
-        1 for r in rows if held(r.parent_asin) for a, b in zip(r.title_tokens, r.title_tokens[1:]) if a and b
-    )
-    got = {r.method: r for r in models.completion_accuracy(spark, small).collect()}
-    assert set(got) == {"embedding", "frequency"}
-    for r in got.values():
-        assert r.pairs == pairs and 0 <= r.hits <= pairs
