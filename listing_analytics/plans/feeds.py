@@ -43,8 +43,7 @@ def feed_quarantine(spark: SparkSession, tables: str, target: str | None = None)
     and return the folder read back."""
     target = target or fresh_dir(spark, "feed-quarantine")
     bad = quarantine_lines(spark, tables)
-    files.refuse_own_input(bad, target)
-    bad.write.mode("overwrite").parquet(target)
+    files.replace_table(bad, target)
     return spark.read.parquet(target)
 
 
@@ -168,8 +167,7 @@ def upsert_feed_into_catalog(spark: SparkSession, tables: str, target: str | Non
     rerun, so a rerun gives the same table) and return it read back."""
     target = target or fresh_dir(spark, "catalog")
     merged = merge_current(read_table(spark, tables, "listings"), latest_feed_records(spark, tables))
-    files.refuse_own_input(merged, target)
-    merged.write.mode("overwrite").parquet(target)
+    files.replace_table(merged, target)
     return spark.read.parquet(target)
 
 

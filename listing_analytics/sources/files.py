@@ -1,7 +1,7 @@
 """Sinks: JSON Lines and text outputs of the jobs.
 
-Overwrites replace a folder's content in one Spark write; a target that is also
-an input of the plan is refused before anything is deleted.
+Overwrites replace a folder's content once the new rows are computed; a target
+that is also an input of the plan is refused before anything is deleted.
 """
 
 from __future__ import annotations
@@ -15,16 +15,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from listing_analytics.sources.workspace import computed_before, located
+
 
 def qualified(spark: SparkSession, path: str) -> tuple[str, str, str]:
     """Scheme, authority and plain path that Spark resolves ``path`` to."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    uri = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toUri()
+    store, found = located(spark, path)
+    uri = store.makeQualified(found).toUri()
     return uri.getScheme(), uri.getAuthority() or "", uri.getPath().rstrip("/")
 
 
 def refuse_own_input(df: DataFrame, target: str) -> None:
-    """Fail when ``target`` is, or holds, a file the plan reads."""
+    """Fail when ``target`` is, or holds, a file the plan reads; one that does not exist yet needs no look at the files."""
+    store, found = located(df.sparkSession, target)
+    if not store.exists(found):
+        return
     scheme, authority, folder = qualified(df.sparkSession, target)
     for file in map(urlparse, df.inputFiles()):
         same_store = (file.scheme, file.netloc) == (scheme, authority)
@@ -35,16 +40,19 @@ def refuse_own_input(df: DataFrame, target: str) -> None:
 def replace_table(df: DataFrame, target: str) -> None:
     """Replace the Parquet table ``target``, unless the rows come from it."""
     refuse_own_input(df, target)
-    df.write.mode("overwrite").parquet(target)
+    with computed_before(df, target) as rows:
+        rows.write.mode("overwrite").parquet(target)
+
+
+def write_json(rows: DataFrame, target: str, compression: str | None = None) -> None:
+    rows.write.mode("overwrite").json(target, compression=compression, ignoreNullFields=True)
 
 
 def write_json_overwrite(df: DataFrame, target: str, compression: str | None = None) -> None:
     """Replace ``target`` with the rows as JSON Lines; null fields are omitted."""
     refuse_own_input(df, target)
-    writer = df.write.mode("overwrite").option("ignoreNullFields", "true")
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.json(target)
+    with computed_before(df, target) as rows:
+        write_json(rows, target, compression)
 
 
 @contextmanager
@@ -74,7 +82,7 @@ def write_json_many(df: DataFrame, targets: Sequence[str], schema: T.StructType
     write_json_overwrite(df, first)
     written = read_json(df.sparkSession, first, schema or df.schema)
     for t in rest:
-        write_json_overwrite(written, t)
+        write_json(written, t)
 
 
 def write_lines(lines: Column | str, df: DataFrame, target: str, mode: str = "errorifexists") -> None:

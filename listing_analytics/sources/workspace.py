@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +47,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that file system takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+@contextmanager
+def computed_before(df: DataFrame, target: str) -> Iterator[DataFrame]:
+    """The rows of ``df`` for overwriting ``target``.
+
+    If something is there already, the rows are first computed into a table of
+    their own, which is deleted after the block. A job that fails while it
+    computes thus leaves the old output as it was.
+    """
+    spark = df.sparkSession
+    store, old = located(spark, target)
+    if not store.exists(old):
+        yield df
+        return
+    path = fresh_dir(spark, "replacement")
+    df.write.parquet(path)
+    yield spark.read.schema(df.schema).parquet(path)
+    store, copy = located(spark, path)
+    store.delete(copy, True)
+
+
 class Versions:
     """A table that a loop writes anew in every pass; only its newest version stays on disk."""
 
@@ -56,16 +84,15 @@ class Versions:
         path = f"{self.folder}/{self.number + 1}"
         df.write.parquet(path)
         if self.number:
-            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self.number}")
-            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+            store, old = located(self.spark, f"{self.folder}/{self.number}")
+            store.delete(old, True)
         self.number += 1
         return self.spark.read.schema(df.schema).parquet(path)
 
 
 def complete_parts(spark: SparkSession, folder: str) -> list[int]:
     """Numbers of the tables ``folder/part=<number>`` that were written to their end, in order."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store, path = located(spark, folder)
     done = store.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "part=*/_SUCCESS")) or []
     return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in done)
 
