@@ -142,6 +142,21 @@ def test_benchmark_items_are_found_in_any_order(spark):
     assert {(6 * i + 1, i) for i in range(7)} <= found
 
 
+def leaky_documents(spark):
+    """Eight made-up items, of which documents 0 to 7 hold one each and document 8 none."""
+    rng = random.Random(4)
+    items = [words(rng, 40) for _ in range(8)]
+    texts = [f"{words(rng, 30)} {item} {words(rng, 9)}" for item in items] + [words(rng, 90)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+
+
+def test_many_benchmark_items_are_searched_for_in_groups(spark):
+    docs, items = leaky_documents(spark)
+    found = decontamination.contaminated(docs, items, group_size=80).collect()
+    assert sorted(map(tuple, found)) == [(i, i, 1.0) for i in range(8)]
+
+
 def test_shards_are_even_and_reproducible(spark, docs):
     placed = sharding.shard_rows(docs.withColumn("slot", F.lit("clash")), 4, "doc_id").collect()
     slots = {}
