@@ -116,3 +116,11 @@ def test_validate_and_clean_splits_rows(spark, tables, scratch):
 def test_range_validation_quarantines_failures(spark, tables, scratch):
     flags = enrich.metadata_range_validation(spark, tables, f"{scratch}/q").collect()
     assert spark.read.parquet(f"{scratch}/q").count() == sum(not r.valid for r in flags)
+
+
+def test_sentiment_scans_the_text_once(spark):
+    text = "great\u2003leaks leak greatest great"
+    df = spark.createDataFrame([("a", 4.0, text, ["Great!", None, "", "re-turn"])], "parent_asin string, trust_score double, clean_description string, features array<string>")
+    scored = with_sentiment(df)
+    assert scored.select("positive_words", "negative_words").first() == (3, 3)
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
