@@ -9,16 +9,21 @@ readable, and its repetition takes the same files again and replaces what it lef
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.records import typed_records
 from listing_analytics.schemas import LISTING_FIELDS, LISTING_SCHEMA
-from listing_analytics.sources.workspace import complete_parts
+from listing_analytics.sources.workspace import broadcast_if_small, complete_parts, stored
 
 #: How lines are delivered: each file holds the lines of one feed file.
 LINE_SCHEMA = "line_id bigint, feed_file string, line_no int, received_at timestamp, line string"
 
+#: Up to this many ids of one run are broadcast.
+DELIVERED_IDS = 2_000_000
+
 
 def usable_records(line: Column) -> Column:
     """The typed records of a line that have an id."""
@@ -48,8 +53,15 @@ def catalog_rows(listings: DataFrame) -> DataFrame:
     )
 
 
-def take_files(lines: DataFrame, before: DataFrame, state: str, run: int) -> None:
-    """Write the outputs of one run over the ``lines`` of newly landed files."""
+def updated_catalog(before: DataFrame, records: DataFrame) -> DataFrame:
+    """:func:`merged_catalog` for a catalogue that has one row per id already: only rows with new records are merged, all others pass as they are."""
+    ids = broadcast_if_small(stored(records.select("parent_asin").distinct(), "delivered-ids"), DELIVERED_IDS)
+    touched = merged_catalog(before.join(ids, "parent_asin", "left_semi"), records)
+    return before.join(ids, "parent_asin", "left_anti").unionByName(touched)
+
+
+def take_files(lines: DataFrame, before: DataFrame, state: str, run: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Write the outputs of one run over the ``lines`` of newly landed files; ``merge`` adds their records to the catalogue ``before``."""
     parsed = lines.withColumn("_records", usable_records(F.col("line")))
     lost = F.size("_records") == 0
     parsed.filter(lost).select(lines.columns).write.mode("overwrite").parquet(f"{state}/set_aside/part={run}")
@@ -63,7 +75,7 @@ def take_files(lines: DataFrame, before: DataFrame, state: str, run: int) -> Non
     records = parsed.join(landed, "feed_file").select(
         F.explode("_records").alias("_r"), F.col("received_at").alias("_delivered"), F.col("line_id").alias("_line"), "_first"
     )
-    merged_catalog(before, records.select("_r.*", "_delivered", "_line", "_first")).write.mode("overwrite").parquet(f"{state}/catalog/part={run}")
+    merge(before, records.select("_r.*", "_delivered", "_line", "_first")).write.mode("overwrite").parquet(f"{state}/catalog/part={run}")
     ledger.write.mode("overwrite").parquet(f"{state}/ledger/part={run}")
 
 
@@ -76,7 +88,7 @@ def load_new_files(spark: SparkSession, landing: str, listings: DataFrame, state
     def take(lines: DataFrame, run: int) -> None:
         earlier = [n for n in complete_parts(spark, f"{state}/ledger") if n < run]
         before = spark.read.parquet(f"{state}/catalog/part={earlier[-1]}") if earlier else catalog_rows(listings)
-        take_files(lines, before, state, run)
+        take_files(lines, before, state, run, updated_catalog if earlier else merged_catalog)
 
     landed = spark.readStream.schema(LINE_SCHEMA).parquet(f"{landing}/*/")
     stream = landed.writeStream.foreachBatch(take).option("checkpointLocation", f"{state}/checkpoint")

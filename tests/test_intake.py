@@ -56,6 +56,19 @@ def test_runs_and_failures_do_not_change_the_result(spark, tables, tmp_path, mon
     assert intake.current_catalog(spark, state).count() == merged.count()
 
 
+def test_only_listings_with_new_records_are_merged(spark, tables, monkeypatch):
+    before = intake.catalog_rows(read_table(spark, tables, "listings")).dropDuplicates(["parent_asin"]).limit(20).cache()
+    some = [r.parent_asin for r in before.select("parent_asin").orderBy("parent_asin").limit(3).collect()]
+    first = F.struct(F.lit("2026-01-01").cast("timestamp").alias("landed_at"), F.lit("f").alias("feed_file"))
+    records = before.filter(F.col("parent_asin").isin(some)).withColumns({"title": F.lit("newer"), "_delivered": first.landed_at, "_line": F.lit(1).cast("bigint"), "_first": first})
+    records = records.union(records.limit(1).withColumn("parent_asin", F.lit("brand new")))
+    text = lambda df: sorted(r.t for r in df.select(F.to_json(F.struct(*before.columns)).alias("t")).collect())
+    expected, merge, merged = text(intake.merged_catalog(before, records)), intake.merged_catalog, []
+    monkeypatch.setattr(intake, "merged_catalog", lambda old, new: merged.append(old) or merge(old, new))
+    assert text(intake.updated_catalog(before, records)) == expected
+    assert sorted(r.parent_asin for r in merged[0].collect()) == some
+
+
 def test_readers_open_the_snapshot_and_later_batches_only(spark, tmp_path):
     write = jobs._batch_writer(str(tmp_path), "word", every=3)
     for batch in range(8):
