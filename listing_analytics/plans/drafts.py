@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.text import tokenize_lower
 from listing_analytics.operators.cleaning import norm_clean_title
 from listing_analytics.plans.catalog import listings
 from listing_analytics.plans.feeds import scan_listing_feed_typed
+from listing_analytics.sources.workspace import stored
 
 COMPLETIONS = 3
 #: Words are looked up by their first letters, up to this many; longer beginnings are compared after that.
 STEM = 8
 
 
-def title_words(title: Column) -> Column:
-    """The non-empty tokens of a raw title, cleaned."""
-    return F.array_remove(tokenize_lower(norm_clean_title(title)), "")
+def title_words(titles: DataFrame, title: str) -> DataFrame:
+    """``_w``, the non-empty tokens of each raw title, which is cleaned in a step of its own and so only once."""
+    cleaned = titles.select(norm_clean_title(F.col(title)).alias("_clean"))
+    return cleaned.select(F.array_remove(tokenize_lower(F.col("_clean")), "").alias("_w"))
 
 
 def word_pairs(titles: DataFrame, title: str = "title") -> DataFrame:
     """(word, next_word, count) over all neighbouring words of the titles."""
-    words = titles.select(title_words(F.col(title)).alias("_w"))
+    words = title_words(titles, title)
     pair = lambda w, i: F.struct(w.alias("word"), F.get("_w", i + 1).alias("next_word"))
     pairs = words.select(F.inline(F.transform("_w", pair))).filter("next_word is not null")
     return pairs.groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("count"))
@@ -30,8 +32,8 @@ def word_pairs(titles: DataFrame, title: str = "title") -> DataFrame:
 
 def half_typed(titles: DataFrame, title: str = "title") -> DataFrame:
     """Distinct ``draft`` titles whose last word is cut to its first half; titles of one word give none."""
-    words = titles.select(title_words(F.col(title)).alias("_w")).filter(F.size("_w") >= 2)
-    last = F.element_at("_w", -1)
+    words = title_words(titles, title).filter(F.size("_w") >= 2)
+    last = F.get("_w", F.size("_w") - 1)
     cut = F.left(last, F.greatest(F.floor(F.length(last) / 2).cast("int"), F.lit(1)))
     whole = F.slice("_w", 1, F.size("_w") - 1)
     return words.select(F.concat_ws(" ", whole, cut).alias("draft")).distinct()
@@ -63,4 +65,5 @@ def complete_drafts(drafts: DataFrame, pairs: DataFrame, k: int = COMPLETIONS) -
 
 def complete_draft_titles(spark: SparkSession, tables: str) -> DataFrame:
     """Completions of the feed's titles, each with its last word half typed, from the catalogue's titles."""
-    return complete_drafts(half_typed(scan_listing_feed_typed(spark, tables)), word_pairs(listings(spark, tables)))
+    drafts = stored(half_typed(scan_listing_feed_typed(spark, tables)), "drafts")
+    return complete_drafts(drafts, word_pairs(listings(spark, tables)))

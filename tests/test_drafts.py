@@ -37,3 +37,10 @@ def test_drafts_typed_by_hand(spark):
         ("big understand", 1, "big understanding", 1),
     ]
     assert drafts.complete_drafts(typed, drafts.word_pairs(titles.limit(0))).count() == 0
+
+
+def test_titles_are_cleaned_once_for_their_words(spark):
+    titles = spark.createDataFrame([("  Big  RED\tmug ",), (None,), ("!",)], "title string")
+    words = drafts.title_words(titles, "title")
+    assert [r._w for r in words.collect()] == [["big", "red", "mug"], ["unknown"], []]
+    assert words._jdf.queryExecution().optimizedPlan().toString().count("[^a-z0-9") == 1
