@@ -157,6 +157,11 @@ def test_many_benchmark_items_are_searched_for_in_groups(spark):
     assert sorted(map(tuple, found)) == [(i, i, 1.0) for i in range(8)]
 
 
+def test_documents_with_any_of_many_items_are_dropped(spark):
+    docs, items = leaky_documents(spark)
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, items, group_size=80).collect()] == [8]
+
+
 def test_shards_are_even_and_reproducible(spark, docs):
     placed = sharding.shard_rows(docs.withColumn("slot", F.lit("clash")), 4, "doc_id").collect()
     slots = {}
