@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from listing_analytics.functions.details import detail, english_date, weight_kg
 from listing_analytics.functions.text import tokenize_lower
 from listing_analytics.operators.components import components
+from listing_analytics.operators.shared_words import MOST_WORDS, closest_short_sets
 from listing_analytics.operators.similar_sets import similar_sets
 from listing_analytics.plans.catalog import cleaned_listings, listings
 from listing_analytics.plans.feeds import clean_feed_records
@@ -51,17 +52,28 @@ def title_words(cleaned: DataFrame) -> DataFrame:
 def closest_titles(new: DataFrame, known: DataFrame, similarity: float = 0.5, best: int = 3) -> DataFrame:
     """For each id of ``new`` the ``best`` ids of ``known`` whose titles share most of their words, ties by id.
 
-    Very many listings may have one title, so only its first ids are matched: no others can be among the best.
+    Very many listings may have one title, so only its first ids are matched: no others can be among the best. Ids
+    get numbers in their order. Pairs with a long title are found by their rarest words, all others by the words shared.
     """
-    pairs = similar_sets(new, known, similarity)
+    number = F.monotonically_increasing_id()
+    ids = stored(known.select("parent_asin").distinct().orderBy("parent_asin").withColumn("id", number), "catalogue-ids")
     by_id = Window.partitionBy("words").orderBy("parent_asin")
-    leading = known.withColumn("_n", F.row_number().over(by_id)).filter(F.col("_n") <= best)
-    matches = pairs.join(leading.select(F.col("words").alias("right"), F.col("parent_asin").alias("match_asin")), "right")
-    matches = matches.join(new.select("parent_asin", F.col("words").alias("left")), "left")
-    matches = matches.groupBy("parent_asin", "match_asin").agg(F.max("similarity").alias("similarity"))
-    order = Window.partitionBy("parent_asin").orderBy(F.desc("similarity"), "match_asin")
-    ranked = matches.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
-    return ranked.select("parent_asin", "rank", "match_asin", "similarity")
+    leading = known.withColumn("_n", F.row_number().over(by_id)).filter(F.col("_n") <= best).join(ids, "parent_asin")
+    leading = stored(leading.select("id", "words", number.alias("number")), "leading-titles")
+    titles = stored(new.select("words").distinct().withColumn("number", number), "new-title-sets")
+    short = F.size("words") <= MOST_WORDS
+    matches = closest_short_sets(titles.filter(short), leading.filter(short).select(F.col("id").alias("number"), "words"), similarity, best)
+    pairs = similar_sets(titles, leading, similarity, above=MOST_WORDS).withColumnRenamed("right", "number")
+    matches = matches.union(pairs.join(leading, "number").select("left", "id", "similarity"))
+    matches = best_matches(matches, "number", "id", best).join(titles, "number").join(new, "words").join(ids.withColumnRenamed("parent_asin", "match_asin"), "id")
+    return best_matches(matches, "parent_asin", "match_asin", best).select("parent_asin", "rank", "match_asin", "similarity")
+
+
+def best_matches(matches: DataFrame, key: str, match: str, best: int) -> DataFrame:
+    """The ``best`` matches of each key with their ``rank``, by highest similarity, then by match."""
+    highest = matches.groupBy(key, match).agg(F.max("similarity").alias("similarity"))
+    order = Window.partitionBy(key).orderBy(F.desc("similarity"), match)
+    return highest.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
 
 
 def find_existing_products(spark: SparkSession, tables: str) -> DataFrame:

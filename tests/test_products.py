@@ -10,7 +10,8 @@ from listing_analytics.operators.versions import as_of, history
 from listing_analytics.plans import history as plans
 from listing_analytics.plans.catalog import cleaned_listings
 from listing_analytics.plans.feeds import clean_feed_records, upsert_feed_into_catalog
-from listing_analytics.plans.products import find_existing_products, linked_groups, title_words
+from listing_analytics.operators.shared_words import closest_short_sets
+from listing_analytics.plans.products import closest_titles, find_existing_products, linked_groups, title_words
 from listing_analytics.schemas import LISTING_FIELDS
 
 NAN = float("nan")
@@ -88,3 +89,32 @@ def test_closest_titles_equal_a_comparison_of_all(spark, odd):
                 pair[match] = max(pair.get(match, 0), len(words & others) / len(words | others))
     expected = {(key, rank + 1, match, s) for key, found in best.items() for rank, (match, s) in enumerate(sorted(found.items(), key=lambda m: (-m[1], m[0]))[:3])}
     assert {tuple(r) for r in find_existing_products(spark, odd).collect()} == expected != set()
+
+
+def test_closest_titles_of_all_lengths(spark):
+    # Made-up titles of 1 to 60 words; ids have several titles, titles several ids, and many are near copies.
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(80)]
+    bases = [rng.sample(words, n) for n in (1, 2, 3, 5, 8, 11, 12, 13, 14, 18, 24, 25, 40, 60) for _ in range(3)]
+    title = lambda base: tuple(sorted((set(base) - set(rng.sample(base, rng.randrange(len(base) // 3 + 1)))) | set(rng.sample(words, rng.randrange(len(base) // 2 + 1)))))
+    side = lambda name, ids, rows: sorted({(f"{name}{rng.randrange(ids)}", title(rng.choice(bases))) for _ in range(rows)})
+    new, known = side("n", 150, 250), side("k", 400, 900)
+    best = {}
+    for key, ours in new:
+        for match, theirs in known:
+            alike = len(set(ours) & set(theirs)) / len(set(ours) | set(theirs))
+            if alike >= 0.5:
+                pair = best.setdefault(key, {})
+                pair[match] = max(pair.get(match, 0), alike)
+    expected = {(key, n + 1, match, s) for key, found in best.items() for n, (match, s) in enumerate(sorted(found.items(), key=lambda m: (-m[1], m[0]))[:3])}
+    frame = lambda rows: spark.createDataFrame([(k, list(w)) for k, w in rows], "parent_asin string, words array<string>")
+    assert {tuple(r) for r in closest_titles(frame(new), frame(known)).collect()} == expected != set()
+    assert closest_titles(frame(new), frame(known).limit(0)).count() == closest_titles(frame(new).limit(0), frame(known)).count() == 0
+
+
+def test_alike_titles_are_not_compared_in_pairs(spark):
+    # Made-up titles that differ in one word: each new one is similar to all of the catalogue.
+    titles = lambda name, n: spark.range(n).select(F.col("id").alias("number"), F.array(*map(F.lit, "abcd"), F.concat(F.lit(name), "id")).alias("words"))
+    pairs = closest_short_sets(titles("n", 200), titles("k", 5000), 0.5, 3)
+    assert pairs.count() <= 200 * 16 * 3
+    assert {r.id for r in pairs.filter("similarity > 0.6").collect()} == {0, 1, 2}
