@@ -59,6 +59,20 @@ def test_json_multi_tags_two_equal_copies(spark, small, scratch):
         assert bag(part) == expected
 
 
+def test_further_destinations_get_the_lines_unparsed(spark, scratch, monkeypatch):
+    # Made-up rows: line breaks, quotes, NaN, an empty row and a repeated one.
+    rows = [("a\r\nb\u2028\t\"c", float("nan"), [None, ""]), (None, None, None), ("é", 1e-300, []), ("é", 1e-300, [])]
+    df = spark.createDataFrame(rows, "t string, n double, l array<string>")
+    targets = [f"{scratch}/{name}" for name in "abc"]
+    for _ in range(2):
+        with monkeypatch.context() as patched:
+            patched.setattr(files, "read_json", None)
+            files.write_json_many(df, targets)
+        first, *others = (sorted(r.value for r in files.read_lines(spark, t).collect()) for t in targets)
+        assert len(first) == 4 and others == [first, first]
+        assert bag(files.read_json(spark, targets[2], df.schema).collect()) == bag(df.collect())
+
+
 def test_inferred_scan_reads_every_row(spark, small, scratch):
     df = outputs.scan_json_inferred(spark, small, f"{scratch}/inf")
     assert df.columns == sorted(df.columns)
