find_existing_products: send short titles in place of the choices of their words

Symptom: The query shuffled five times as much as it read.
Evidence: At 0.09 GB it wrote 468 MB of shuffle data; a stage profile put more than half of it down to the choices of words under which short titles meet, up to 2,510 for a title of 12 words.
Fix: A title is now sent once for each word that can come first in such a choice, at most 7 times, with the words after it; the choices are drawn where both sides meet, a bounded number at a time. Rare words come first, so that no word leads very many titles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 949 -> 782 s, shuffle 4.86 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.65 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 242 -> 238 MB; at 6 GB of input CPU 4531 -> 3773 s, shuffle 30.64 -> 14.46 GB, spill 1.06 -> 1.30 GB, read 3.75 -> 3.89 GB, longest task 45 -> 61 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 895 -> 927 s, shuffle 4.86 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.65 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 242 -> 238 MB.

@@ -1,10 +1,15 @@
 """The ids whose short word sets are most like a given one, without comparing sets in pairs.
 
-Every set is filed under each choice of its words that is large enough to be
-all it shares with a similar set. Of the sets filed under one choice, the
-shortest are the most similar to any other set with these words, so a choice
-keeps only its few best ids. The work thus grows with the number of sets,
-however many of them are alike. Choices are told apart by 64-bit hashes.
+Two sets meet under each choice of words that is large enough to be all that
+they share. Of the sets with one choice, the shortest are the most similar to
+any other set with these words, so a choice keeps only its few best ids. The
+work thus grows with the number of sets, however many of them are alike.
+
+A set has far more choices than words, so sets are sent instead of choices:
+words are put in order from the rarest to the commonest, and a set is filed
+under each word that can come first in a choice, with the words after it. The
+choices are drawn where both sides meet. Rare words come first so that no word
+leads very many sets. Words and choices are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -22,12 +27,15 @@ MOST_WORDS = 12
 AT_ONCE = 1 << 21
 #: An id and the size of its set in one number, ordered by size.
 SIZE_AT = 56
+ID = (1 << SIZE_AT) - 1
+#: Words are counted in so many groups, by hash; their order needs no exact counts.
+COUNTERS = 1 << 12
 
 
-def choices(size: int, similarity: float) -> np.ndarray:
-    """A column of 0 and 1 for each choice of the ``size`` words that may be all that two similar sets share."""
-    bits = (np.arange(1, 1 << size)[None, :] >> np.arange(size)[:, None]) & 1
-    return bits[:, bits.sum(0) >= size * similarity - 1e-9]
+def choices(words: int, least: float) -> np.ndarray:
+    """A column of 0 and 1 for each choice of at least ``least`` of so many words that has the first one."""
+    bits = (np.arange(1, 1 << words, 2)[None, :] >> np.arange(words)[:, None]) & 1
+    return bits[:, bits.sum(0) >= least - 1e-9]
 
 
 def best_ids(keys: np.ndarray, ids: np.ndarray, best: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -40,44 +48,97 @@ def best_ids(keys: np.ndarray, ids: np.ndarray, best: int) -> Iterator[tuple[np.
         start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         yield keys[start], ids[start]
         taken = np.repeat(ids[start], np.diff(np.append(start, len(keys))))
-        left = (ids ^ taken) & ((1 << SIZE_AT) - 1) != 0
+        left = (ids ^ taken) & ID != 0
         keys, ids = keys[left], ids[left]
 
 
-def filed(sets: DataFrame, similarity: float, bits: int, best: int | None) -> DataFrame:
-    """The choices of all sets as arrays, by the first ``bits`` bits of their hashes.
+def word_counts(*sides: DataFrame) -> np.ndarray:
+    """How often the words of each group occur in the sets of all sides."""
+    group = lambda w: F.pmod(F.xxhash64(w), F.lit(COUNTERS))
+    counts = np.zeros(COUNTERS, np.int64)
+    for side in sides:
+        for group_of, n in side.select(F.explode(F.transform("words", group)).alias("group")).groupBy("group").count().collect():
+            counts[group_of] += n
+    return counts
 
-    ``values`` holds the best ids with their sizes or, without ``best``, the set's number and the sizes of set and choice.
+
+def filed(sets: DataFrame, similarity: float, counts: np.ndarray, parts: int, best: int | None) -> DataFrame:
+    """Each set's number and size as ``id`` with the hashes of its ``words`` from each on that can lead a choice.
+
+    Sets with the same leading word share a ``part``. With ``best``, of sets that are equal from a word on only the best ids are kept.
     """
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            number = batch["number"].to_numpy()
+            numbers = batch["number"].to_numpy()
             sizes = np.diff(batch["hashes"].offsets.to_numpy())
-            words = batch["hashes"].flatten().to_numpy()
+            hashes = batch["hashes"].flatten().to_numpy()
             ends = np.cumsum(sizes)
-            for size in np.unique(sizes):
-                chosen = choices(int(size), similarity)
+            for size in map(int, np.unique(sizes)):
                 rows = np.flatnonzero(sizes == size)
-                for some in np.array_split(rows, len(rows) * chosen.shape[1] // AT_ONCE + 1):
-                    keys = (words[ends[some, None] - size + np.arange(size)] @ chosen).ravel()
+                words = hashes[ends[rows, None] - size + np.arange(size)]
+                words = np.take_along_axis(words, np.lexsort((words, counts[words % COUNTERS])), axis=1)
+                ids = numbers[rows] + (size << SIZE_AT)
+                for first in range(size - int(np.ceil(size * similarity - 1e-9)) + 1 if size else 0):
+                    left = words[:, first:]
+                    found = [(left, ids)]
                     if best:
-                        found = best_ids(keys, np.repeat(number[some] + (int(size) << SIZE_AT), chosen.shape[1]), best)
-                    else:
-                        values = ((number[some, None] << 8) + (int(size) << 4) + chosen.sum(0)).ravel()
-                        order = np.argsort(keys)
-                        found = [(keys[order], values[order])]
-                    for keys, values in found:
-                        part, start = np.unique(keys >> (64 - bits), return_index=True)
-                        cut = pa.array(np.append(start, len(keys)), pa.int32())
-                        lists = [pa.ListArray.from_arrays(cut, pa.array(v)) for v in (keys, values)]
-                        yield pa.RecordBatch.from_arrays([pa.array(part), *lists], ["part", "keys", "values"])
+                        alike = left.sum(1)
+                        some, at = np.unique(alike, return_index=True)
+                        found = [(left[at[np.searchsorted(some, keys)]], kept) for keys, kept in best_ids(alike, ids, best)]
+                    for left, kept in found:
+                        cut = pa.array(np.arange(len(left) + 1) * left.shape[1], pa.int32())
+                        lists = pa.ListArray.from_arrays(cut, pa.array(left.ravel()))
+                        yield pa.RecordBatch.from_arrays([pa.array(left[:, 0] % parts), pa.array(kept), lists], ["part", "id", "words"])
 
     return sets.select("number", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")).mapInArrow(
-        file, "part bigint, keys array<bigint>, values array<bigint>"
+        file, "part bigint, id bigint, words array<bigint>"
     )
 
 
+class Filed:
+    """The filed sets of one part."""
+
+    def __init__(self, table: pa.Table) -> None:
+        lists = table["words"].combine_chunks()
+        self.ids = table["id"].to_numpy()
+        self.hashes = lists.flatten().to_numpy()
+        self.lengths = lists.value_lengths().to_numpy().astype(np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.leading = self.hashes[self.starts]
+
+    def drawn(self, similarity: float, leading: np.ndarray, turn: int, turns: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The choices led by one of the words ``leading``: their hashes, ids and sizes; each turn draws another share of them."""
+        kinds = np.where(np.isin(self.leading, leading), (self.ids >> SIZE_AT) << 8 | self.lengths, 0)
+        for kind in map(int, np.unique(kinds[kinds > 0])):
+            length = kind & 255
+            chosen = choices(length, (kind >> 8) * similarity)
+            rows = np.flatnonzero(kinds == kind)
+            for some in np.array_split(rows, len(rows) * chosen.shape[1] // AT_ONCE + 1):
+                keys = self.hashes[self.starts[some, None] + np.arange(length)] @ chosen
+                row, column = np.nonzero(keys % turns == turn)
+                yield keys[row, column], self.ids[some][row], chosen.sum(0)[column]
+
+
+def closest(
+    keys: np.ndarray, sets: np.ndarray, shared: np.ndarray, listed: list[tuple[np.ndarray, np.ndarray]], similarity: float, best: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Numbers of the ``sets`` that drew the choices ``keys``, with their ``best`` ids among those ``listed`` by choice, and the similarity."""
+    pairs = [(sets[:0], sets[:0], np.zeros(0))]
+    for known_keys, ids in listed:
+        at = np.minimum(np.searchsorted(known_keys, keys), len(known_keys) - 1)
+        same = known_keys[at] == keys
+        ours, theirs = sets[same], ids[at[same]]
+        alike = shared[same] / ((ours >> SIZE_AT) + (theirs >> SIZE_AT) - shared[same])
+        enough = alike >= similarity
+        pairs.append((ours[enough] & ID, theirs[enough] & ID, alike[enough]))
+    numbers, ids, alike = map(np.concatenate, zip(*pairs))
+    # Sets of up to 12 words have 90 different similarities, so the place among them fits where sizes stand.
+    values, place = np.unique(-alike, return_inverse=True)
+    for numbers, ids in best_ids(numbers, ids + (place << SIZE_AT), best):
+        yield numbers, ids & ID, -values[ids >> SIZE_AT]
+
+
 def closest_short_sets(new: DataFrame, known: DataFrame, similarity: float, best: int) -> DataFrame:
     """``number``, ``id`` and ``similarity`` of pairs among which are the ``best`` ids of ``known`` for each set of ``new``.
 
@@ -85,21 +146,20 @@ def closest_short_sets(new: DataFrame, known: DataFrame, similarity: float, best
     several sets. Of equally similar ids the smaller are the better.
     """
     total = known.agg(F.sum(F.expr("shiftleft(1L, size(words) - 1)"))).first()[0] or 0
-    bits = max(5, int(total // AT_ONCE).bit_length())
+    parts = max(32, 4 * int(total) // AT_ONCE)
+    counts = word_counts(new, known)
 
     def meet(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        flat = lambda table, name: table[name].combine_chunks().flatten().to_numpy() if table.num_rows else np.zeros(0, np.int64)
-        keys, values = flat(ours, "keys"), flat(ours, "values")
-        found = [(values[:0], values[:0], np.zeros(0))]
-        for known_keys, ids in best_ids(flat(theirs, "keys"), flat(theirs, "values"), best):
-            at = np.minimum(np.searchsorted(known_keys, keys), len(known_keys) - 1)
-            same = known_keys[at] == keys
-            value, match = values[same], ids[at[same]]
-            shared = value & 15
-            alike = shared / ((value >> 4 & 15) + (match >> SIZE_AT) - shared)
-            enough = alike >= similarity
-            found.append((value[enough] >> 8, match[enough] & ((1 << SIZE_AT) - 1), alike[enough]))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if ours.num_rows and theirs.num_rows:
+            ours, theirs = Filed(ours), Filed(theirs)
+            turns = int((1 << theirs.lengths - 1).sum()) // AT_ONCE + 1
+            for turn in range(turns):
+                drawn = [*theirs.drawn(similarity, ours.leading, turn, turns)]
+                listed = [*best_ids(*(np.concatenate(column) for column in [*zip(*drawn)][:2]), best)] if drawn else []
+                for keys, sets, shared in ours.drawn(similarity, theirs.leading, turn, turns):
+                    found += closest(keys, sets, shared, listed, similarity, best)
         return pa.table([np.concatenate(column) for column in zip(*found)], ["number", "id", "similarity"])
 
-    ours, theirs = filed(new, similarity, bits, None), filed(known, similarity, bits, best)
+    ours, theirs = filed(new, similarity, counts, parts, None), filed(known, similarity, counts, parts, best)
     return ours.groupBy("part").cogroup(theirs.groupBy("part")).applyInArrow(meet, "number bigint, id bigint, similarity double")

@@ -10,6 +10,7 @@ from listing_analytics.operators.versions import as_of, history
 from listing_analytics.plans import history as plans
 from listing_analytics.plans.catalog import cleaned_listings
 from listing_analytics.plans.feeds import clean_feed_records, upsert_feed_into_catalog
+from listing_analytics.operators import shared_words
 from listing_analytics.operators.shared_words import closest_short_sets
 from listing_analytics.plans.products import closest_titles, find_existing_products, linked_groups, title_words
 from listing_analytics.schemas import LISTING_FIELDS
@@ -118,3 +119,20 @@ def test_alike_titles_are_not_compared_in_pairs(spark):
     pairs = closest_short_sets(titles("n", 200), titles("k", 5000), 0.5, 3)
     assert pairs.count() <= 200 * 16 * 3
     assert {r.id for r in pairs.filter("similarity > 0.6").collect()} == {0, 1, 2}
+
+
+def test_short_titles_are_sent_instead_of_their_choices(spark, monkeypatch):
+    # Made-up titles of 12 words, of which 2,510 choices have at least half; all but the last word are common.
+    common = [F.lit(f"w{i}") for i in range(11)]
+    titles = spark.range(100).select(F.col("id").alias("number"), F.array(*common, F.concat(F.lit("x"), F.col("id") % 40)).alias("words"))
+    counts = shared_words.word_counts(titles, titles)
+    assert counts.sum() == 2 * 100 * 12
+    sent = shared_words.filed(titles, 0.5, counts, 32, None)
+    assert sent.count() == 100 * 7 and sent.agg(F.sum(F.size("words"))).first()[0] == 100 * sum(range(6, 13))
+    first = sent.filter("size(words) = 12").select(F.col("words")[0].alias("word")).distinct()
+    assert first.count() == 40  # the rare word leads
+    # Drawing the choices in many turns changes nothing.
+    pairs = lambda: {(r.number, r.id, r.similarity) for r in closest_short_sets(titles, titles, 0.5, 3).filter("similarity = 1").collect()}
+    at_once = pairs()
+    monkeypatch.setattr(shared_words, "AT_ONCE", 5000)
+    assert pairs() == at_once == {(n, m, 1.0) for n in range(100) for m in range(n % 40, 100, 40)}
