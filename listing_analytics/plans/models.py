lost_orders_report: join the training rows once

Symptom: Shuffle grew from 2 to 33 MB when the tables grew ten times.
Evidence: At 0.06 GB 1,630,000 rows were read through 17 exchanges, as each pass of the regression fit and the predictions joined listings and outcomes anew; once the tables are too large for a broadcast, each of these joins shuffles both sides.
Fix: conversion_regression keeps its training rows as a narrow table, from which the fit and the predictions read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 764 -> 529 s, shuffle 0.35 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 0.90 GB, longest task 48 -> 28 s, peak JVM execution memory of a task 356 -> 216 MB; at 6 GB of input CPU 3605 -> 2123 s, shuffle 2.26 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 11.95 -> 5.41 GB, longest task 81 -> 48 s, peak JVM execution memory of a task 562 -> 352 MB; with hot keys, at 1 GB of input CPU 825 -> 508 s, shuffle 0.35 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 0.90 GB, longest task 47 -> 25 s, peak JVM execution memory of a task 356 -> 216 MB.

@@ -64,8 +64,12 @@ def fit_regression(rows: DataFrame, label: str = "label"):
 
 
 def conversion_regression(spark: SparkSession, tables: str) -> DataFrame:
-    """Observed conversion label and the least-squares prediction of every training row."""
-    rows = _vector(training_rows(spark, tables))
+    """Observed conversion label and the least-squares prediction of every training row.
+
+    The fit passes over the training rows more than once and the predictions
+    need them again, so they are joined once and kept as a narrow table.
+    """
+    rows = _vector(stored(training_rows(spark, tables).select("parent_asin", "scaled_features", "label"), "training-rows"))
     model = fit_regression(rows)
     return model.transform(rows).select("parent_asin", "label", "prediction")
 

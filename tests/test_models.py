@@ -34,6 +34,11 @@ def test_regression_is_least_squares(spark, tables):
     assert sum(r["count"] for r in grid) == len(rows)
 
 
+def test_predictions_do_not_join_the_training_rows_again(spark, small):
+    plan = models.conversion_regression(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "training-rows" in plan and "Join" not in plan and "Exchange" not in plan
+
+
 def test_classifier_and_clusters(spark, tables):
     acc = models.classifier_accuracy(spark, tables).first()
     assert acc.rows > 0 and 0.0 <= acc.accuracy <= 1.0
