lost_orders_report: count only the first words of a description

Symptom: Most of the report's CPU time went into the flags of thin listings.
Evidence: At 0.06 GB that stage took 18 s of JVM CPU; timed apart, the flags took more than twice as long as cleaning the descriptions, because every word was extracted only to see whether there are ten.
Fix: quality_flags counts words in the first ten only, which is enough to tell a short description. listing_quality_flags gains as well.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 764 -> 529 s, shuffle 0.35 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 0.90 GB, longest task 48 -> 28 s, peak JVM execution memory of a task 356 -> 216 MB; at 6 GB of input CPU 3605 -> 2123 s, shuffle 2.26 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 11.95 -> 5.41 GB, longest task 81 -> 48 s, peak JVM execution memory of a task 562 -> 352 MB; with hot keys, at 1 GB of input CPU 825 -> 508 s, shuffle 0.35 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 0.90 GB, longest task 47 -> 25 s, peak JVM execution memory of a task 356 -> 216 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.scores import TRUST_MIN_RATINGS
-from listing_analytics.functions.text import UNKNOWN, strip_ws
+from listing_analytics.functions.text import UNKNOWN, WS_CLASS, strip_ws
 from listing_analytics.operators.counting import words
 from listing_analytics.schemas import LISTING_FIELDS
 
@@ -26,10 +26,14 @@ def quality_flags(
     min_ratings: int = TRUST_MIN_RATINGS,
     default: str = UNKNOWN,
 ) -> DataFrame:
-    """Flags of thin listings: no images, short description, few ratings, missing title."""
+    """Flags of thin listings: no images, short description, few ratings, missing title.
+
+    Only the first ``min_words`` words of a description are counted, which tell whether it is short.
+    """
     desc = F.col("clean_description")
+    first = F.regexp_extract(desc, f"^[{WS_CLASS}]*+(?:[^{WS_CLASS}]++[{WS_CLASS}]*+){{0,{min_words}}}", 0)
     no_images = F.coalesce(F.size("images"), F.lit(0)) == 0
-    short = (desc == F.lit(default)) | (F.size(words(desc)) < F.lit(min_words))
+    short = (desc == F.lit(default)) | (F.size(words(first)) < F.lit(min_words))
     few = F.coalesce(F.col("rating_number"), F.lit(0)) < F.lit(min_ratings)
     missing = F.col("clean_title").isin(default, "")
     return cleaned.select(

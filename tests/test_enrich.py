@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from listing_analytics.operators import quality
 from listing_analytics.operators.sentiment import with_sentiment
 from listing_analytics.plans import enrich
 from listing_analytics.schemas import LISTING_FIELDS
@@ -124,3 +125,12 @@ def test_sentiment_scans_the_text_once(spark):
     scored = with_sentiment(df)
     assert scored.select("positive_words", "negative_words").first() == (3, 3)
     assert scored._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
+def test_only_the_first_words_tell_a_short_description(spark):
+    # Made-up descriptions around the limit of three words, with odd spaces.
+    texts = {None: True, "": True, " \t": True, "a": True, "a b": True, " a\u2003b\n": True, "unknown": True, "a b c": False, "\na  b\u00a0c d ": False, "é \U0001F600 x" * 9: False}
+    rows = spark.createDataFrame([(str(i), t, [], 1, "t") for i, t in enumerate(texts)], "parent_asin string, clean_description string, images array<string>, rating_number int, clean_title string")
+    flags = quality.quality_flags(rows, min_words=3)
+    assert {int(r.parent_asin): r.short_description for r in flags.collect()} == dict(enumerate(texts.values()))
+    assert "regexp_extract_all(clean_description" not in flags._jdf.queryExecution().optimizedPlan().toString()
